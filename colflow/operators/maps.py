@@ -68,7 +68,6 @@ def _append_entry(map_name: str, key: str, value_name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
         import pyarrow as pa
-        import pyarrow.compute as pc
 
         for batch in batches:
             idx = batch.schema.get_field_index(map_name)
@@ -77,11 +76,12 @@ def _append_entry(map_name: str, key: str, value_name: str):
             if n == 0:
                 yield batch
                 continue
-            entries = maps.flatten()
-            old_keys, old_vals = entries.field(0), entries.field(1)
             valid = maps.is_valid().to_numpy(zero_copy_only=False)
-            lengths = pc.fill_null(pc.list_value_length(maps), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-            old_start = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
+            off = maps.offsets.to_numpy(zero_copy_only=False).astype(np.int64)
+            old_keys, old_vals = maps.keys, maps.items
+            shift = off[0] if len(old_keys) < off[-1] else 0  # keys may or may not honour a slice
+            lengths = np.where(valid, off[1:] - off[:-1], 0)
+            old_start = off[:-1] - shift
             new_len = lengths + valid.astype(np.int64)
             new_off = np.zeros(n + 1, dtype=np.int32)
             np.cumsum(new_len, out=new_off[1:])

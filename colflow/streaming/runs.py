@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from colflow.plans.summary import read_month_lines
 from colflow.plans.tables import table_path
-from colflow.schemas import PAYOUT_RECORD_FIELDS
+from colflow.schemas import EVENT_TABLE_SCHEMA, PAYOUT_RECORD_FIELDS
 from colflow.session import fresh_dir
 from colflow.streaming.jobs import (
     read_batches,
@@ -32,7 +32,7 @@ def run_stream_events_to_day_table(spark: SparkSession, tables_dir: str) -> Data
     work = fresh_dir(spark, "stream-events")
     q = start_events_to_day_table(_table_stream(spark, tables_dir, "app_events"), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/table")
+    return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(f"{work}/table")
 
 
 def run_stream_summary_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
