@@ -80,8 +80,10 @@ def compact_files(
     ).load(source).select("length")
     total = files.agg(F.sum("length")).first()[0] or 0
     n = max(1, -(-int(total) // target_file_bytes))
+    # The scan already packs small files into read partitions; coalescing merges them into n
+    # output files without a shuffle.
     data = spark.read.parquet(source)
-    write_parquet(data.repartition(n), output, layout)
+    write_parquet(data.coalesce(n), output, layout)
     return n
 
 
