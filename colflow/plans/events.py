@@ -29,6 +29,7 @@ from colflow.schemas import EVENT_COLUMNS, EVENT_MAP_FIELD
 from colflow.session import fresh_dir
 from colflow.sinks.parquet import DEFAULT_LAYOUT, MIB, PLAIN_LAYOUT, ParquetLayout, write_parquet
 from colflow.sinks.text import write_delimited
+from colflow.sources.parquet import parquet_file_stats
 
 # Parameter keys the SDK documents, used to flag unexpected keys in an audit.
 DECLARED_PARAM_KEYS = [
@@ -70,15 +71,13 @@ def compact_files(
 ) -> int:
     """Rewrite the Parquet files under ``source`` into about ``size / target_file_bytes`` files at ``output``.
 
-    Rows, columns and map entry order are unchanged. The new files are complete before anything
-    points at them: ``output`` must differ from ``source``, and readers switch to it afterwards.
-    Returns the number of files written. The total size comes from the file listing (one row per
-    file), not from reading data.
+    Rows, columns and map entry order are unchanged. The size comes from the file footers: the
+    uncompressed data size for an uncompressed layout, else the stored size. The new files are complete before
+    anything points at them: ``output`` must differ from ``source``, and readers switch to it
+    afterwards. Returns the number of files written.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option(
-        "recursiveFileLookup", "true"
-    ).load(source).select("length")
-    total = files.agg(F.sum("length")).first()[0] or 0
+    measure = "data_bytes" if layout.compression in ("none", "uncompressed") else "stored_bytes"
+    total = parquet_file_stats(spark, source).agg(F.sum(measure)).first()[0] or 0
     n = max(1, -(-int(total) // target_file_bytes))
     # The scan already packs small files into read partitions; coalescing merges them into n
     # output files without a shuffle.

@@ -125,3 +125,49 @@ def unreadable_parquet_files(spark: SparkSession, path: str) -> DataFrame:
         .select("path")
     )
     return listing.mapInPandas(_footer_check(), "path string, problem string")
+
+
+def _footer_sizes():
+    """pandas batch function: uncompressed data bytes and rows from each file's footer (self-contained)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from urllib.parse import unquote, urlparse
+
+        import pandas as pd
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        def open_fs(uri):
+            u = urlparse(uri)
+            if u.scheme in ("", "file"):
+                return pafs.LocalFileSystem(), unquote(u.path)
+            return pafs.FileSystem.from_uri(uri)
+
+        for pdf in batches:
+            sizes, stored, rows = [], [], []
+            for p in pdf["path"]:
+                filesystem, inner = open_fs(p)
+                with filesystem.open_input_file(inner) as f:
+                    md = pq.ParquetFile(f).metadata
+                groups = [md.row_group(i) for i in range(md.num_row_groups)]
+                sizes.append(sum(g.total_byte_size for g in groups))
+                stored.append(sum(g.column(j).total_compressed_size for g in groups for j in range(g.num_columns)))
+                rows.append(md.num_rows)
+            yield pd.DataFrame({"path": pdf["path"], "data_bytes": sizes, "stored_bytes": stored, "rows": rows})
+
+    return run
+
+
+def parquet_file_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Per Parquet file under ``path``: uncompressed and stored data bytes and rows, from the footers.
+
+    Files are listed by Spark without reading content, and each task reads only its files' footers.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(path)
+        .select("path")
+    )
+    return listing.mapInPandas(_footer_sizes(), "path string, data_bytes bigint, stored_bytes bigint, rows bigint")

@@ -95,3 +95,20 @@ def test_schema_read_tolerant_read_and_report(spark, workdir):
     assert len(bad) == 1 and bad[0].endswith("part-junk.parquet")
     empty = scan_parquet_with_schema(spark, os.path.join(workdir, "ev"), "os string").where("false")
     assert empty.columns == ["os"]
+
+
+def test_compaction_sizes_from_footers(spark, workdir):
+    from colflow.plans.events import compact_files
+    from colflow.sources.parquet import parquet_file_stats
+
+    src = os.path.join(workdir, "small")
+    df = spark.range(20000).withColumn("s", F.concat(F.lit("row-"), F.col("id").cast("string")))
+    df.repartition(4).write.option("maxRecordsPerFile", 500).parquet(src)
+    stats = parquet_file_stats(spark, src).collect()
+    assert sum(r.rows for r in stats) == 20000 and len(stats) >= 40
+    total = sum(r.data_bytes for r in stats)
+    n = compact_files(spark, src, os.path.join(workdir, "big"), target_file_bytes=total // 3 + 1)
+    assert n == 3
+    out = os.path.join(workdir, "big")
+    assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) == 3
+    assert sorted(r.id for r in spark.read.parquet(out).select("id").collect()) == list(range(20000))
