@@ -120,67 +120,84 @@ def read_batches(spark, root: str, columns: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------------------------------------
 # Sorted-values table kept current by merging batches
+#
+# Layout: ``<table>/data/batch=<n>/bucket=<b>/`` holds every key of hash bucket ``b`` as of batch
+# ``n``; ``<table>/log`` lists ``(batch, bucket)`` pairs once their folders are complete. The current
+# table is, per bucket, the folder of the latest logged batch. A batch rewrites only the buckets its
+# keys fall in, so its cost follows the buckets it touches rather than the whole table.
 
-VERSIONS = "versions"
-VERSION_LOG = "version_log"
+DATA = "data"
+LOG = "log"
+DEFAULT_BUCKETS = 64
 
 
-def _version_folder(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/{VERSIONS}/v={version:012d}"
+def _bucket(key: str, num_buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(num_buckets)).cast("int")
 
 
-def current_version(spark, table: str) -> int | None:
-    """Latest complete version of a merged table, from its version log (one tiny row per version)."""
+def _bucket_folder(table: str, batch: int, bucket: int) -> str:
+    return f"{table.rstrip('/')}/{DATA}/batch={batch}/bucket={bucket}"
+
+
+def _latest_buckets(spark, table: str, before: int | None = None) -> list[tuple[int, int]]:
+    """``(bucket, batch)`` of the latest logged folder of each bucket (at most one row per bucket)."""
     try:
-        log = spark.read.parquet(f"{table.rstrip('/')}/{VERSION_LOG}")
-    except Exception:  # no version written yet
-        return None
-    return log.agg(F.max("version")).first()[0]
+        log = spark.read.parquet(f"{table.rstrip('/')}/{LOG}")
+    except Exception:  # nothing logged yet
+        return []
+    if before is not None:
+        log = log.where(F.col("batch") < before)
+    return [(r["bucket"], r["latest"]) for r in log.groupBy("bucket").agg(F.max("batch").alias("latest")).collect()]
+
+
+def _read_buckets(spark, table: str, latest: list[tuple[int, int]]) -> DataFrame:
+    if not latest:
+        return spark.createDataFrame([], "key string, values array<int>")
+    paths = [_bucket_folder(table, batch, bucket) for bucket, batch in latest]
+    return spark.read.schema("key string, values array<int>").parquet(*paths)
 
 
 def read_sorted_values_table(spark, table: str) -> DataFrame:
     """The current ``key, values`` table, or an empty one before the first batch."""
-    v = current_version(spark, table)
-    if v is None:
-        return spark.createDataFrame([], "key string, values array<int>")
-    return spark.read.parquet(_version_folder(table, v))
+    return _read_buckets(spark, table, _latest_buckets(spark, table))
 
 
 def merge_sorted_values(current: DataFrame, batch_values: DataFrame) -> DataFrame:
     """Upsert per key: keys only in the batch are inserted, others get the merged ascending list."""
     joined = current.alias("c").join(batch_values.alias("b"), F.col("c.key") == F.col("b.key"), "full_outer")
-    merged = F.array_sort(
-        F.concat(F.coalesce(F.col("c.values"), F.array().cast("array<int>")), F.coalesce(F.col("b.values"), F.array().cast("array<int>")))
-    )
+    empty = F.array().cast("array<int>")
+    merged = F.array_sort(F.concat(F.coalesce(F.col("c.values"), empty), F.coalesce(F.col("b.values"), empty)))
     return joined.select(F.coalesce(F.col("c.key"), F.col("b.key")).alias("key"), merged.alias("values"))
 
 
 def start_sorted_values_merge(
-    lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, num_buckets: int = DEFAULT_BUCKETS
 ) -> StreamingQuery:
     """Keep ``table`` (one row per key, values ascending) current as ``key,int`` lines arrive.
 
-    Batch ``n`` writes version ``n`` from the latest version before it plus the batch's own sorted
-    values, then records ``n`` in the version log. A replayed batch rewrites the same version from
-    the same inputs, so each line counts once. Invalid lines are left out.
+    Batch ``n`` merges its own sorted values into the buckets its keys fall in, writes those buckets
+    as ``batch=n`` folders, then logs them. A replayed batch rebuilds the same folders from the
+    buckets logged before it, so each line counts once. Invalid lines are left out.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_key_value_lines(batch).where(F.col("reason").isNull()).select("key", "value")
-        batch_values = group_sorted_values(parsed, ["key"], "value")
-        prev = current_version(spark, table)
-        if prev is not None and prev >= batch_id:
-            prev = None if batch_id == 0 else batch_id - 1
-        base = (
-            spark.read.parquet(_version_folder(table, prev))
-            if prev is not None
-            else spark.createDataFrame([], "key string, values array<int>")
-        )
-        merge_sorted_values(base, batch_values).write.mode("overwrite").parquet(_version_folder(table, batch_id))
-        spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").parquet(
-            f"{table.rstrip('/')}/{VERSION_LOG}"
-        )
+        batch_values = group_sorted_values(parsed, ["key"], "value").withColumn("bucket", _bucket("key", num_buckets))
+        batch_values = batch_values.persist()
+        try:
+            touched = sorted(r["bucket"] for r in batch_values.select("bucket").distinct().collect())
+            if not touched:
+                return
+            earlier = [(b, n) for b, n in _latest_buckets(spark, table, before=batch_id) if b in set(touched)]
+            merged = merge_sorted_values(_read_buckets(spark, table, earlier), batch_values.select("key", "values"))
+            out = merged.withColumn("bucket", _bucket("key", num_buckets))
+            out.write.mode("overwrite").partitionBy("bucket").parquet(f"{table.rstrip('/')}/{DATA}/batch={batch_id}")
+            spark.createDataFrame([(batch_id, b) for b in touched], "batch bigint, bucket int").write.mode(
+                "append"
+            ).parquet(f"{table.rstrip('/')}/{LOG}")
+        finally:
+            batch_values.unpersist()
 
     return (
         lines.writeStream.foreachBatch(write_batch)
