@@ -33,3 +33,43 @@ def test_launcher_runs_named_job(spark, workdir):
     unknown = launch(spark, "no_such_job")
     assert (unknown.succeeded, unknown.seconds) == (False, 0)
     assert main(["no_such_job"]) == 2
+
+
+def test_parquet_to_text_and_back(spark, workdir):
+    import pytest
+
+    from colflow.plans.convert import parquet_to_text, text_to_parquet
+    from colflow.schemas import NESTED_SUMMARY_SCHEMA
+
+    src = os.path.join(workdir, "summary")
+    rows = [(1, "north", 10001, "小说", 1, "2019-03"), (2, "a,b", 10002, "", 2, "2019-03"), (3, None, 10003, "x", 3, "2019-04")]
+    spark.createDataFrame(rows, "agent_id int, agent_name string, product_id int, product_name string, type int, ds string").write.partitionBy("ds").parquet(src)
+    cols = ["agent_id", "agent_name", "product_id", "product_name", F.lit("0"), "type"]
+    out = os.path.join(workdir, "text")
+    parquet_to_text(spark, src, out, cols, where=F.col("ds") == "2019-03")
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["1,north,10001,小说,0,1", "2,a,b,10002,,0,2"]
+    with pytest.raises(Exception, match="null value in exported column 'agent_name'"):
+        parquet_to_text(spark, src, os.path.join(workdir, "t2"), cols)
+    parquet_to_text(spark, src, os.path.join(workdir, "t3"), cols, null_value="")
+    assert spark.read.text(os.path.join(workdir, "t3")).count() == 3
+
+    nested = os.path.join(workdir, "nested")
+    text_to_parquet(
+        spark,
+        out,
+        nested,
+        {
+            "agent_id": F.lit(1),
+            "agent_name": F.lit("agent"),
+            "product_id": F.lit(100001),
+            "product_name": F.lit("book哈"),
+            "family": F.struct(F.lit("111").alias("value"), F.lit(200).alias("type")),
+        },
+        NESTED_SUMMARY_SCHEMA,
+    )
+    import pyarrow.parquet as pq
+
+    assert spark.read.parquet(nested).count() == 2
+    first = sorted(f for f in os.listdir(nested) if f.endswith(".parquet"))[0]
+    footer = pq.read_schema(os.path.join(nested, first))
+    assert not footer.field("family").nullable and not footer.field("agent_name").nullable
