@@ -64,7 +64,7 @@ def test_device_order_ranks(spark, small_tables):
     "run,match",
     [
         (booklines.run_secondary_sort_job, "invalid key,int line"),
-        (summary.run_export_month_legacy, "null value in exported field"),
+        (summary.run_export_month_legacy, "null value in exported column"),
         (payouts.run_records_to_parquet, "record breaks the declared schema"),
         (accounts.run_accounts_to_parquet, "null value in required field"),
     ],
