@@ -73,3 +73,33 @@ def test_parquet_to_text_and_back(spark, workdir):
     first = sorted(f for f in os.listdir(nested) if f.endswith(".parquet"))[0]
     footer = pq.read_schema(os.path.join(nested, first))
     assert not footer.field("family").nullable and not footer.field("agent_name").nullable
+
+
+def test_failed_strict_sort_leaves_no_output(spark, workdir):
+    import pytest
+
+    from colflow.plans.booklines import secondary_sort_job
+
+    # Made-up lines for the test: one of them is not a key,int line.
+    lines = spark.createDataFrame(
+        [("f", i, s) for i, s in enumerate(["a,1", "b,2", "a,x", "c,3"])], "path string, offset bigint, line string"
+    )
+
+    def parts(folder):
+        if not os.path.exists(folder):
+            return []
+        return sorted(f for _, _, fs in os.walk(folder) for f in fs if f.startswith("part-"))
+
+    fresh = os.path.join(workdir, "fresh")
+    with pytest.raises(Exception, match="invalid key,int line \\(not_int32\\): 'a,x'"):
+        secondary_sort_job(spark, lines, fresh)
+    assert parts(fresh) == []
+
+    # A failed rerun leaves the earlier complete output as it was.
+    out = os.path.join(workdir, "sorted")
+    secondary_sort_job(spark, lines.where(F.col("line") != "a,x"), out)
+    before = parts(out)
+    assert before
+    with pytest.raises(Exception, match="invalid key,int line"):
+        secondary_sort_job(spark, lines, out)
+    assert parts(out) == before
