@@ -7,6 +7,7 @@ from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -31,13 +32,31 @@ def scan_parquet_partition(spark: SparkSession, root: str, **partition: str) ->
     return spark.read.schema(schema).option("basePath", root).parquet(leaf)
 
 
-def scan_parquet_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read under a requested schema: columns bind by name, in the requested order.
+def scan_parquet_with_schema(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read under a requested schema: columns bind by exact name, in the requested order.
 
     A requested column absent from a file reads as null for that file's rows; columns not requested
-    are never read. ``df.columns`` reports the requested names, also when there are no rows.
+    are never read. ``df.columns`` reports the requested names, also when there are no rows. Spark
+    matches Parquet names case-insensitively unless ``spark.sql.caseSensitive`` is set; a requested
+    name that the files hold only in another case is therefore read as null here, as exact binding
+    requires (the stored names come from the merged file footers).
     """
-    return spark.read.schema(schema).parquet(path)
+    st = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
+    df = spark.read.schema(st).parquet(path)
+    if spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true":
+        return df
+    merged = spark.read.option("mergeSchema", "true").option("ignoreCorruptFiles", "true").parquet(path)
+    stored = set(merged.schema.fieldNames())
+    folded = {n.lower() for n in stored}
+    other_case = {f.name for f in st.fields if f.name not in stored and f.name.lower() in folded}
+    if not other_case:
+        return df
+    return df.select(
+        *[
+            F.lit(None).cast(f.dataType).alias(f.name) if f.name in other_case else F.col(f"`{f.name}`")
+            for f in st.fields
+        ]
+    )
 
 
 def column_report(df: DataFrame) -> str:

@@ -112,3 +112,11 @@ def test_compaction_sizes_from_footers(spark, workdir):
     out = os.path.join(workdir, "big")
     assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) == 3
     assert sorted(r.id for r in spark.read.parquet(out).select("id").collect()) == list(range(20000))
+
+
+def test_requested_schema_binds_exact_names(spark, workdir):
+    folder = os.path.join(workdir, "cases")
+    spark.createDataFrame([("x", "1")], "OS string, event_id string").write.parquet(folder)
+    df = scan_parquet_with_schema(spark, folder, "os string, event_id string")
+    assert df.columns == ["os", "event_id"]
+    assert [(r.os, r.event_id) for r in df.collect()] == [(None, "1")]
