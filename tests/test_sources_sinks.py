@@ -120,3 +120,30 @@ def test_requested_schema_binds_exact_names(spark, workdir):
     df = scan_parquet_with_schema(spark, folder, "os string, event_id string")
     assert df.columns == ["os", "event_id"]
     assert [(r.os, r.event_id) for r in df.collect()] == [(None, "1")]
+
+
+def test_event_log_footer(spark, workdir):
+    import pyarrow as pa
+
+    from colflow.plans.events import event_log_to_parquet
+    from colflow.schemas import EVENT_COLUMNS, EVENT_TABLE_SCHEMA
+
+    rows = [
+        {"os": " android", "event_id": "page_view", "server_time": "2019-04-01 00:00:01", "ds": "2019-04-01",
+         "event_paralist": {"book_id": "1", "comment": None}},
+        {"os": None, "event_id": "app_start", "server_time": "2019-04-01 00:00:02", "ds": "2019-04-01",
+         "event_paralist": None},
+        {"os": "iOS", "event_id": "read_chapter", "server_time": "2019-04-01 00:00:03", "ds": "2019-04-01",
+         "event_paralist": {}},
+    ]
+    out = os.path.join(workdir, "events")
+    event_log_to_parquet(spark.createDataFrame(rows, EVENT_TABLE_SCHEMA), out)
+    files = [pq.ParquetFile(os.path.join(out, x)) for x in sorted(os.listdir(out)) if x.endswith(".parquet")]
+    pf = [p for p in files if p.metadata.num_row_groups > 0][0]
+    schema = pf.schema_arrow
+    assert schema.names == EVENT_COLUMNS
+    m = schema.field("event_paralist").type
+    assert isinstance(m, pa.MapType) and not m.key_field.nullable and m.item_field.nullable
+    assert all(pf.metadata.row_group(0).column(i).compression == "UNCOMPRESSED" for i in range(pf.metadata.num_columns))
+    back = {r.event_id: r.event_paralist for r in spark.read.parquet(out).collect()}
+    assert back == {"page_view": {"book_id": "1", "comment": None}, "app_start": None, "read_chapter": {}}
