@@ -56,3 +56,29 @@ def test_sorted_values_merge_across_restarts(spark, workdir):
     start_sorted_values_merge(stream_text_lines(spark, incoming, 1), table, ck).awaitTermination()
     got = {r.key: r["values"] for r in read_sorted_values_table(spark, table).collect()}
     assert got == {"a": [-3, 1, 1], "b": [2, 2], "c": [7]}
+
+
+def test_event_table_stream_exactly_once(spark, workdir):
+    from colflow.schemas import EVENT_TABLE_SCHEMA
+    from colflow.streaming.jobs import start_events_to_day_table
+    from colflow.streaming.sources import stream_parquet
+
+    incoming, table, ck = (os.path.join(workdir, d) for d in ("in", "table", "ck"))
+    os.makedirs(incoming)
+
+    def arrive(i, days):
+        rows = [{"os": f"f{i}", "event_id": "e", "server_time": f"{d} 00:00:00", "ds": d} for d in days for _ in range(2)]
+        spark.createDataFrame(rows, EVENT_TABLE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(workdir, f"tmp{i}"))
+        src = [f for f in os.listdir(os.path.join(workdir, f"tmp{i}")) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(workdir, f"tmp{i}", src), os.path.join(incoming, f"batch-{i}.parquet"))
+
+    arrive(0, ["2019-04-01", "2019-04-02"])
+    start_events_to_day_table(stream_parquet(spark, incoming, EVENT_TABLE_SCHEMA), table, ck).awaitTermination()
+    arrive(1, ["2019-04-02"])
+    start_events_to_day_table(stream_parquet(spark, incoming, EVENT_TABLE_SCHEMA), table, ck).awaitTermination()
+    start_events_to_day_table(stream_parquet(spark, incoming, EVENT_TABLE_SCHEMA), table, ck).awaitTermination()
+    got = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table).groupBy("ds", "os").count().collect()
+    assert sorted((r.ds, r.os, r["count"]) for r in got) == [
+        ("2019-04-01", "f0", 2), ("2019-04-02", "f0", 2), ("2019-04-02", "f1", 2)
+    ]
+    assert sorted(d for d in os.listdir(table) if d.startswith("ds=")) == ["ds=2019-04-01", "ds=2019-04-02"]
