@@ -18,6 +18,7 @@ CASES = [
     (summary.run_summary_table_by_month, summary.MONTH_TOTALS_SQL),
     (payouts.run_records_quarantine, payouts.VALID_RECORDS_SQL),
     (payouts.run_record_rejects, payouts.RECORD_REJECTS_SQL),
+    (payouts.run_records_by_load_day, payouts.RECORDS_BY_LOAD_DAY_SQL),
     (accounts.run_accounts_quarantine, accounts.COMPLETE_ACCOUNTS_SQL),
     (accounts.run_account_rejects, accounts.ACCOUNT_REJECTS_SQL),
     (events.run_event_log_to_parquet, events.EVENT_LOG_SQL),
