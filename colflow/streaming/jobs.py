@@ -7,6 +7,7 @@ restarted with the same checkpoint folder resumes after the last committed batch
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -143,7 +144,7 @@ def _latest_buckets(spark, table: str, before: int | None = None) -> list[tuple[
     """``(bucket, batch)`` of the latest logged folder of each bucket (at most one row per bucket)."""
     try:
         log = spark.read.parquet(f"{table.rstrip('/')}/{LOG}")
-    except Exception:  # nothing logged yet
+    except AnalysisException:  # no log folder yet: nothing has been written
         return []
     if before is not None:
         log = log.where(F.col("batch") < before)
