@@ -89,7 +89,7 @@ def null_field_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str,
     out: list[tuple[str, Column]] = []
     for f in schema.fields:
         name = f"{prefix}{f.name}"
-        col = F.col(name if not prefix else name)
+        col = F.col(name)
         if not f.nullable:
             out.append((name, col))
         if isinstance(f.dataType, T.StructType):
