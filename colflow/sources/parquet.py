@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +46,10 @@ def scan_parquet_with_schema(spark: SparkSession, path: str, schema: T.StructTyp
     df = spark.read.schema(st).parquet(path)
     if spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true":
         return df
-    merged = spark.read.option("mergeSchema", "true").option("ignoreCorruptFiles", "true").parquet(path)
+    try:
+        merged = spark.read.option("mergeSchema", "true").option("ignoreCorruptFiles", "true").parquet(path)
+    except AnalysisException:  # no Parquet file to take names from: nothing can bind wrongly
+        return df
     stored = set(merged.schema.fieldNames())
     folded = {n.lower() for n in stored}
     other_case = {f.name for f in st.fields if f.name not in stored and f.name.lower() in folded}

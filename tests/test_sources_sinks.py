@@ -147,3 +147,10 @@ def test_event_log_footer(spark, workdir):
     assert all(pf.metadata.row_group(0).column(i).compression == "UNCOMPRESSED" for i in range(pf.metadata.num_columns))
     back = {r.event_id: r.event_paralist for r in spark.read.parquet(out).collect()}
     assert back == {"page_view": {"book_id": "1", "comment": None}, "app_start": None, "read_chapter": {}}
+
+
+def test_requested_schema_on_empty_folder(spark, workdir):
+    folder = os.path.join(workdir, "empty")
+    os.makedirs(folder)
+    df = scan_parquet_with_schema(spark, folder, "os string, event_id string")
+    assert df.columns == ["os", "event_id"] and df.count() == 0
