@@ -1,4 +1,6 @@
-"""Table runs compared with the reference SQL kept beside each job, on the smallest tables."""
+"""Table runs compared with the reference SQL kept beside each job, on small and odd tables."""
+
+import os
 
 import pytest
 
@@ -39,14 +41,25 @@ CASES = [
 ]
 
 
+TABLE_SETS = ["sf0.001", "odd"]  # the smallest scale, and a copy with nulls, repeats and repeated keys
+
+
+@pytest.fixture(scope="module", params=TABLE_SETS)
+def tables(request, tables_root):
+    path = os.path.join(tables_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def con(small_tables):
-    return duckdb_tables(small_tables)
+def con(tables):
+    return duckdb_tables(tables)
 
 
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_run_matches_sql(spark, small_tables, con, run, sql):
-    assert_same(run(spark, small_tables), con, sql)
+def test_run_matches_sql(spark, tables, con, run, sql):
+    assert_same(run(spark, tables), con, sql)
 
 
 def test_device_order_ranks(spark, small_tables):
