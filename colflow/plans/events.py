@@ -86,6 +86,46 @@ def compact_files(
     return n
 
 
+def compact_partitioned(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    partition_col: str = "ds",
+    target_file_bytes: int = 128 * MIB,
+    layout: ParquetLayout = PLAIN_LAYOUT,
+) -> DataFrame:
+    """Rewrite a ``<partition_col>=<value>`` Parquet table into about ``bytes / target`` files per partition.
+
+    Each partition's size comes from its file footers (one row per file, read in tasks); the
+    per-partition file counts form a table with one row per partition value, joined by broadcast.
+    Rows are spread over a partition's files by a hash of the row, so a large partition is written
+    by several tasks and a small one by one. Rows and map entry order are unchanged; ``output`` must
+    differ from ``source``. Returns ``<partition_col>, files`` as planned.
+    """
+    measure = "data_bytes" if layout.compression in ("none", "uncompressed") else "stored_bytes"
+    stats = parquet_file_stats(spark, source).withColumn(
+        partition_col, F.regexp_extract("path", f"/{partition_col}=([^/]+)/", 1)
+    )
+    plan = stats.groupBy(partition_col).agg(
+        F.greatest(F.lit(1), F.ceil(F.sum(measure) / F.lit(target_file_bytes))).cast("int").alias("files")
+    )
+    data = spark.read.option("basePath", source).parquet(source)
+    data = data.withColumn(partition_col, F.col(partition_col).cast("string"))
+    # Maps cannot be hashed directly; their entry lists can.
+    hashed = [
+        F.map_entries(F.col(f"`{f.name}`")) if f.dataType.typeName() == "map" else F.col(f"`{f.name}`")
+        for f in data.schema.fields
+        if f.name != partition_col
+    ]
+    spread = data.join(F.broadcast(plan), partition_col).withColumn(
+        "_file", F.pmod(F.xxhash64(*hashed), F.col("files"))
+    )
+    total = plan.agg(F.sum("files")).first()[0] or 1
+    laid = spread.repartition(int(total), partition_col, "_file").drop("files", "_file")
+    write_parquet(laid, output, layout, partition_by=[partition_col])
+    return plan
+
+
 def events_text_export(events: DataFrame, output: str, columns: Sequence[str] = ("phone_udid", "event_id", "server_time", "ds")) -> None:
     """Export chosen columns as comma-joined lines, unquoted; a null is an empty field."""
     write_delimited(events, output, list(columns))

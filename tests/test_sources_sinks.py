@@ -154,3 +154,20 @@ def test_requested_schema_on_empty_folder(spark, workdir):
     os.makedirs(folder)
     df = scan_parquet_with_schema(spark, folder, "os string, event_id string")
     assert df.columns == ["os", "event_id"] and df.count() == 0
+
+
+def test_partitioned_compaction_sizes_each_day(spark, workdir):
+    from colflow.plans.events import compact_partitioned
+
+    src = os.path.join(workdir, "days")
+    big = spark.range(30000).select(F.concat(F.lit("row-"), F.col("id").cast("string")).alias("s"), F.lit("2019-04-01").alias("ds"))
+    small = spark.range(300).select(F.col("id").cast("string").alias("s"), F.lit("2019-04-02").alias("ds"))
+    big.unionByName(small).repartition(4).write.option("maxRecordsPerFile", 300).partitionBy("ds").parquet(src)
+    out = os.path.join(workdir, "compacted")
+    plan = {r.ds: r.files for r in compact_partitioned(spark, src, out, target_file_bytes=100_000).collect()}
+    assert plan["2019-04-02"] == 1 and plan["2019-04-01"] > 1
+    for ds, n in plan.items():
+        files = [f for f in os.listdir(os.path.join(out, f"ds={ds}")) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= n
+    back = spark.read.parquet(out)
+    assert back.count() == 30300 and back.where(F.col("ds") == "2019-04-02").count() == 300
