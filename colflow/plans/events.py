@@ -97,7 +97,8 @@ def compact_partitioned(
     """Rewrite a ``<partition_col>=<value>`` Parquet table into about ``bytes / target`` files per partition.
 
     Each partition's size comes from its file footers (one row per file, read in tasks); the
-    per-partition file counts form a table with one row per partition value, joined by broadcast.
+    per-partition file counts form a table with one row per partition value, which adaptive execution
+    broadcasts while it is small.
     Rows are spread over a partition's files by a hash of the row, so a large partition is written
     by several tasks and a small one by one. Rows and map entry order are unchanged; ``output`` must
     differ from ``source``. Returns ``<partition_col>, files`` as planned.
@@ -117,7 +118,7 @@ def compact_partitioned(
         for f in data.schema.fields
         if f.name != partition_col
     ]
-    spread = data.join(F.broadcast(plan), partition_col).withColumn(
+    spread = data.join(plan, partition_col).withColumn(
         "_file", F.pmod(F.xxhash64(*hashed), F.col("files"))
     )
     total = plan.agg(F.sum("files")).first()[0] or 1
