@@ -19,6 +19,7 @@ from colflow.schemas import ACCOUNT_SCHEMA, EVENT_SCHEMA, PAYOUT_RECORD_FIELDS
 
 
 def _accounts(spark, with_nulls=True):
+    # Made-up accounts for the test; the mail domain is a reserved test domain.
     rows = [(f"{i}@id", f"user{i}@mail.test", i, (f"test1{i}", f"test2{i}")) for i in range(10)]
     if with_nulls:
         rows += [("n1@id", None, 3, ("g", "m")), ("n2@id", "x", None, ("g", "m")), ("n3@id", "x", 3, None),
@@ -54,6 +55,7 @@ def test_account_rejects_and_quarantine(spark, workdir):
 
 
 def _records(spark):
+    # Made-up payout records for the test.
     good = {f: f"v_{f}" for f in PAYOUT_RECORD_FIELDS}
     rows = [
         ("b1", good),
