@@ -103,3 +103,25 @@ def test_failed_strict_sort_leaves_no_output(spark, workdir):
     with pytest.raises(Exception, match="invalid key,int line"):
         secondary_sort_job(spark, lines, out)
     assert parts(out) == before
+
+
+def test_quarantine_job_on_text_folder(spark, workdir):
+    from colflow.plans.booklines import secondary_sort_quarantine_job, sorted_output_with_pos
+
+    folder = os.path.join(workdir, "in")
+    os.makedirs(folder)
+    # Made-up book lines for the test, two of them not key,int lines.
+    lines = ["阅文,4", "b,3", "bad", "b,-1", "a, 5", "阅文,-7"]
+    with open(os.path.join(folder, "part-0.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    out, q = os.path.join(workdir, "sorted"), os.path.join(workdir, "q")
+    secondary_sort_quarantine_job(spark, folder, out, q, num_partitions=3)
+    offsets = {}
+    pos = 0
+    for line in lines:
+        offsets[line] = pos
+        pos += len(line.encode("utf-8")) + 1
+    rejected = {(r.line, r.offset, r.reason) for r in spark.read.parquet(q).collect()}
+    assert rejected == {("bad", offsets["bad"], "no_value"), ("a, 5", offsets["a, 5"], "not_int32")}
+    ranked = sorted((r.key, r.pos, r.value) for r in sorted_output_with_pos(spark, out).collect())
+    assert ranked == [("b", 1, -1), ("b", 2, 3), ("阅文", 1, -7), ("阅文", 2, 4)]
