@@ -72,9 +72,9 @@ def compact_files(
     """Rewrite the Parquet files under ``source`` into about ``size / target_file_bytes`` files at ``output``.
 
     Rows, columns and map entry order are unchanged. The size comes from the file footers: the
-    uncompressed data size for an uncompressed layout, else the stored size. The new files are complete before
-    anything points at them: ``output`` must differ from ``source``, and readers switch to it
-    afterwards. Returns the number of files written.
+    uncompressed data size for an uncompressed layout, else the stored size. The new files are
+    complete before anything points at them: ``output`` must differ from ``source``, and readers
+    switch to it afterwards. Returns the number of files written.
     """
     measure = "data_bytes" if layout.compression in ("none", "uncompressed") else "stored_bytes"
     total = parquet_file_stats(spark, source).agg(F.sum(measure)).first()[0] or 0
@@ -96,12 +96,12 @@ def compact_partitioned(
 ) -> DataFrame:
     """Rewrite a ``<partition_col>=<value>`` Parquet table into about ``bytes / target`` files per partition.
 
-    Each partition's size comes from its file footers (one row per file, read in tasks); the
-    per-partition file counts form a table with one row per partition value, which adaptive execution
-    broadcasts while it is small.
-    Rows are spread over a partition's files by a hash of the row, so a large partition is written
-    by several tasks and a small one by one. Rows and map entry order are unchanged; ``output`` must
-    differ from ``source``. Returns ``<partition_col>, files`` as planned.
+    Each partition's size comes from its file footers (one row per file, read in tasks). The
+    per-partition file counts form a small cached table with one row per partition value, which
+    adaptive execution broadcasts while it is small. Rows are spread over a partition's files by a
+    hash of the row, so a large partition is written by several tasks and a small one by one. Rows
+    and map entry order are unchanged; ``output`` must differ from ``source``. Returns
+    ``<partition_col>, files`` as planned.
     """
     measure = "data_bytes" if layout.compression in ("none", "uncompressed") else "stored_bytes"
     stats = parquet_file_stats(spark, source).withColumn(
@@ -109,7 +109,7 @@ def compact_partitioned(
     )
     plan = stats.groupBy(partition_col).agg(
         F.greatest(F.lit(1), F.ceil(F.sum(measure) / F.lit(target_file_bytes))).cast("int").alias("files")
-    )
+    ).cache()
     data = spark.read.option("basePath", source).parquet(source)
     data = data.withColumn(partition_col, F.col(partition_col).cast("string"))
     # Maps cannot be hashed directly; their entry lists can.
