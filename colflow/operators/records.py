@@ -142,7 +142,8 @@ def map_record_problem(m: str | Column, fields: Sequence[str]) -> Column:
         .when(reason == NULL_VALUE, F.get(nulls, 0)["key"])
     )
     return F.when(
-        reason.isNotNull(), F.concat(F.lit("record breaks the declared schema ("), reason, F.lit("): field '"), field, F.lit("'"))
+        reason.isNotNull(),
+        F.concat(F.lit("record breaks the declared schema ("), reason, F.lit("): field '"), field, F.lit("'")),
     )
 
 

@@ -127,7 +127,9 @@ def compact_partitioned(
     return plan
 
 
-def events_text_export(events: DataFrame, output: str, columns: Sequence[str] = ("phone_udid", "event_id", "server_time", "ds")) -> None:
+def events_text_export(
+    events: DataFrame, output: str, columns: Sequence[str] = ("phone_udid", "event_id", "server_time", "ds")
+) -> None:
     """Export chosen columns as comma-joined lines, unquoted; a null is an empty field."""
     write_delimited(events, output, list(columns))
 
@@ -144,7 +146,8 @@ def param_counts(events: DataFrame) -> DataFrame:
 
 def params_with_day(events: DataFrame) -> DataFrame:
     """Per event: device, time and the parameter map with ``ds`` appended as its last entry."""
-    appended = append_map_entry(events.select("phone_udid", "server_time", EVENT_MAP_FIELD, "ds"), EVENT_MAP_FIELD, "ds", F.col("ds"))
+    slim = events.select("phone_udid", "server_time", EVENT_MAP_FIELD, "ds")
+    appended = append_map_entry(slim, EVENT_MAP_FIELD, "ds", F.col("ds"))
     return appended.select("phone_udid", "server_time", EVENT_MAP_FIELD)
 
 
@@ -251,7 +254,8 @@ EVENT_LOG_SQL = f"SELECT {', '.join(EVENT_COLUMNS)} FROM app_events"
 DAY_ROW_COUNTS_SQL = "SELECT ds, count(*) AS rows FROM app_events GROUP BY ds"
 
 EVENT_TEXT_LINES_SQL = """
-SELECT concat_ws(',', coalesce(phone_udid, ''), coalesce(event_id, ''), coalesce(server_time, ''), coalesce(ds, '')) AS line
+SELECT concat_ws(',', coalesce(phone_udid, ''), coalesce(event_id, ''), coalesce(server_time, ''),
+                 coalesce(ds, '')) AS line
 FROM app_events
 """
 

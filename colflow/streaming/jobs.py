@@ -40,7 +40,9 @@ def start_events_to_day_table(
     )
 
 
-def start_summary_to_text(summary: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_summary_to_text(
+    summary: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append arriving summary rows as text lines into ``ds=<month>`` folders (file sink, exactly once)."""
     return (
         summary.select(summary_line().alias("value"), "ds")

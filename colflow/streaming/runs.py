@@ -45,7 +45,10 @@ def run_stream_summary_to_text(spark: SparkSession, tables_dir: str) -> DataFram
 def run_stream_map_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "stream-records")
     q = start_map_records(
-        _table_stream(spark, tables_dir, "split_money_maps"), f"{work}/records", f"{work}/quarantine", f"{work}/checkpoint"
+        _table_stream(spark, tables_dir, "split_money_maps"),
+        f"{work}/records",
+        f"{work}/quarantine",
+        f"{work}/checkpoint",
     )
     q.awaitTermination()
     return read_batches(spark, f"{work}/records", ["batch", *PAYOUT_RECORD_FIELDS])
