@@ -48,3 +48,28 @@ def test_text_to_nested_record_has_no_shuffle(spark, small_tables):
     lines = spark.read.parquet(os.path.join(small_tables, "web_book_lines.parquet"))
     plan = _plan(lines.select(F.lit(1).alias("a"), F.struct(F.lit("111").alias("value")).alias("family")))
     assert "Exchange" not in plan
+
+
+def test_one_day_scan_lists_only_that_folder(spark, workdir):
+    from colflow.sources.parquet import scan_parquet_partition
+
+    root = os.path.join(workdir, "days")
+    spark.createDataFrame([(i, f"2019-04-{1 + i % 5:02d}") for i in range(50)], "x int, ds string").write.partitionBy(
+        "ds"
+    ).parquet(root)
+    day = scan_parquet_partition(spark, root, ds="2019-04-03")
+    assert len(day.inputFiles()) >= 1 and all("/ds=2019-04-03/" in f for f in day.inputFiles())
+    assert sorted(r.x for r in day.collect()) == [i for i in range(50) if i % 5 == 2]
+
+
+def test_month_export_folders(spark, workdir):
+    from colflow.plans.summary import export_all_months, read_month_lines
+
+    rows = [(1, "a,b", 10001, " p ", "12.50", 1, "2019-01"), (2, None, 10002, "", "-0.50", None, "2019-02")]
+    df = spark.createDataFrame(rows, "agent_id int, agent_name string, product_id int, product_name string, value string, type int, ds string")
+    df = df.withColumn("value", F.col("value").cast("decimal(18,2)"))
+    out = os.path.join(workdir, "months")
+    export_all_months(df, out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("ds=")) == ["ds=2019-01", "ds=2019-02"]
+    got = sorted((r.ds, r.line) for r in read_month_lines(spark, out).collect())
+    assert got == [("2019-01", "1,a,b,10001, p ,12.50,1"), ("2019-02", "2,,10002,,-0.50,")]
