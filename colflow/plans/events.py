@@ -165,11 +165,11 @@ def device_timeline_job(events: DataFrame, output: str, num_files: int | None =
     """Write each device's events into one file, contiguous and ordered by receipt time, with ``pos``.
 
     The layout is hash-partitioned by device, so every device's rows are in exactly one file; the
-    numbering is a single pass over the sorted partitions, with no extra shuffle.
+    ranks come from a window over the same sorted partitions, with no extra shuffle or sort.
     """
     n = num_files or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     laid = secondary_sort(events.select(*EVENT_KEY_COLUMNS), ["phone_udid"], ["server_time"], n)
-    write_parquet(number_hash_layout(laid, ["phone_udid"]), output)
+    write_parquet(number_hash_layout(laid, ["phone_udid"], ["server_time"]), output)
 
 
 def device_event_order(events: DataFrame) -> DataFrame:
