@@ -53,7 +53,12 @@ def test_text_offsets_with_tiny_batches(spark, tiny_batches, workdir):
     for line in lines:
         expected.append((off, line))
         off += len(line.encode("utf-8")) + 1
-    got = sorted((r.offset, r.line) for r in scan_text_lines(spark, path).collect())
+    prev = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")  # several read splits as well
+    try:
+        got = sorted((r.offset, r.line) for r in scan_text_lines(spark, path).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", prev)
     assert got == expected
 
 
