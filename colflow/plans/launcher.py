@@ -57,6 +57,38 @@ def _accounts_to_parquet(spark: SparkSession, source: str, output: str) -> None:
     accounts.accounts_to_parquet(spark.read.parquet(source), output)
 
 
+def _reference_layout(spark: SparkSession, source: str, output: str) -> None:
+    booklines.secondary_sort_reference_layout(spark, source, output)
+
+
+def _summary_months_to_text(spark: SparkSession, source: str, output: str) -> None:
+    summary.export_all_months(spark.read.parquet(source), output)
+
+
+def _summary_table_by_month(spark: SparkSession, source: str, output: str) -> None:
+    summary.write_summary_table(spark.read.parquet(source), output)
+
+
+def _payout_records_quarantine(spark: SparkSession, source: str, output: str, quarantine: str) -> None:
+    payouts.records_quarantine_job(spark.read.parquet(source), output, quarantine)
+
+
+def _payout_records_by_load_day(spark: SparkSession, source: str, output: str) -> None:
+    payouts.records_by_load_day(spark.read.parquet(source), output)
+
+
+def _accounts_quarantine(spark: SparkSession, source: str, output: str, quarantine: str) -> None:
+    accounts.accounts_quarantine_job(spark.read.parquet(source), output, quarantine)
+
+
+def _compact(spark: SparkSession, source: str, output: str) -> None:
+    events.compact_files(spark, source, output)
+
+
+def _compact_by_day(spark: SparkSession, source: str, output: str) -> None:
+    events.compact_partitioned(spark, source, output)
+
+
 JOBS: dict[str, Callable[..., None]] = {
     "event_log_to_parquet": _event_log_to_parquet,
     "events_by_day": _events_by_day,
@@ -66,6 +98,14 @@ JOBS: dict[str, Callable[..., None]] = {
     "text_to_nested_parquet": _text_to_nested_parquet,
     "payout_records_to_parquet": _payout_records_to_parquet,
     "accounts_to_parquet": _accounts_to_parquet,
+    "reference_layout": _reference_layout,
+    "summary_months_to_text": _summary_months_to_text,
+    "summary_table_by_month": _summary_table_by_month,
+    "payout_records_quarantine": _payout_records_quarantine,
+    "payout_records_by_load_day": _payout_records_by_load_day,
+    "accounts_quarantine": _accounts_quarantine,
+    "compact": _compact,
+    "compact_by_day": _compact_by_day,
 }
 
 

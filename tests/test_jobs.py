@@ -125,3 +125,20 @@ def test_quarantine_job_on_text_folder(spark, workdir):
     assert rejected == {("bad", offsets["bad"], "no_value"), ("a, 5", offsets["a, 5"], "not_int32")}
     ranked = sorted((r.key, r.pos, r.value) for r in sorted_output_with_pos(spark, out).collect())
     assert ranked == [("b", 1, -1), ("b", 2, 3), ("阅文", 1, -7), ("阅文", 2, 4)]
+
+
+def test_every_launcher_job_takes_its_arguments(spark, workdir):
+    import inspect
+
+    from colflow.plans.launcher import JOBS
+
+    for name, fn in JOBS.items():
+        params = list(inspect.signature(fn).parameters)
+        assert params[0] == "spark" and len(params) >= 3, name
+    src = os.path.join(workdir, "summary")
+    spark.createDataFrame(
+        [(1, "a", 10001, "p", 1, "2019-03")], "agent_id int, agent_name string, product_id int, product_name string, type int, ds string"
+    ).withColumn("value", F.lit("1.50").cast("decimal(18,2)")).write.parquet(src)
+    report = launch(spark, "summary_months_to_text", src, os.path.join(workdir, "months"))
+    assert report.succeeded, report.error
+    assert [r.value for r in spark.read.text(os.path.join(workdir, "months")).collect()] == ["1,a,10001,p,1.50,1"]
