@@ -14,6 +14,7 @@ CASES = [
     (booklines.run_book_lines_rejects, booklines.BOOK_LINE_REJECTS_SQL),
     (booklines.run_key_buckets, booklines.KEY_BUCKETS_SQL),
     (booklines.run_values_by_key, booklines.VALUES_BY_KEY_SQL),
+    (booklines.run_value_chunks_by_key, booklines.VALUE_CHUNKS_SQL),
     (booklines.run_text_to_nested_parquet, booklines.FIXED_RECORD_PER_LINE_SQL),
     (summary.run_export_all_months, summary.MONTH_LINES_SQL),
     (summary.run_null_export_rows, summary.NULL_EXPORT_ROWS_SQL),
