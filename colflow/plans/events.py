@@ -98,8 +98,8 @@ def compact_partitioned(
 
     Each partition's size comes from its file footers (one row per file, read in tasks). The
     per-partition file counts form a small cached table with one row per partition value, which
-    adaptive execution broadcasts while it is small. Rows are spread over a partition's files by a
-    hash of the row, so a large partition is written by several tasks and a small one by one. Rows
+    adaptive execution broadcasts while it is small. Rows are spread over a partition's files by row
+    id, so a large partition is written by several tasks and a small one by one. Rows
     and map entry order are unchanged; ``output`` must differ from ``source``. Returns
     ``<partition_col>, files`` as planned.
     """
@@ -112,14 +112,9 @@ def compact_partitioned(
     ).cache()
     data = spark.read.option("basePath", source).parquet(source)
     data = data.withColumn(partition_col, F.col(partition_col).cast("string"))
-    # Maps cannot be hashed directly; their entry lists can.
-    hashed = [
-        F.map_entries(F.col(f"`{f.name}`")) if f.dataType.typeName() == "map" else F.col(f"`{f.name}`")
-        for f in data.schema.fields
-        if f.name != partition_col
-    ]
+    # A row id, not a hash of the row, picks the file slot, so copies of one row are spread too.
     spread = data.join(plan, partition_col).withColumn(
-        "_file", F.pmod(F.xxhash64(*hashed), F.col("files"))
+        "_file", F.pmod(F.monotonically_increasing_id(), F.col("files"))
     )
     total = plan.agg(F.sum("files")).first()[0] or 1
     laid = spread.repartition(int(total), partition_col, "_file").drop("files", "_file")
