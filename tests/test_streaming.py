@@ -82,3 +82,24 @@ def test_event_table_stream_exactly_once(spark, workdir):
         ("2019-04-01", "f0", 2), ("2019-04-02", "f0", 2), ("2019-04-02", "f1", 2)
     ]
     assert sorted(d for d in os.listdir(table) if d.startswith("ds=")) == ["ds=2019-04-01", "ds=2019-04-02"]
+
+
+def test_map_records_stream_exactly_once(spark, workdir):
+    from colflow.schemas import PAYOUT_RECORD_FIELDS
+    from colflow.streaming.jobs import start_map_records
+    from colflow.streaming.sources import stream_parquet
+
+    incoming, out, quarantine, ck = (os.path.join(workdir, d) for d in ("in", "ok", "q", "ck"))
+    os.makedirs(incoming)
+    schema = "batch string, record map<string,string>"
+    good = {f: f"v_{f}" for f in PAYOUT_RECORD_FIELDS}
+    # Made-up payout records for the test: two batches of files, one bad record in each.
+    batches = [[("b1", good), ("b1", {**good, "remark": "x"})], [("b2", good), ("b2", good), ("b2", {"gid": "1"})]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(incoming, f"load-{i}"))
+        for _ in range(2):  # the second run of each round finds nothing new
+            start_map_records(stream_parquet(spark, incoming + "/*", spark.createDataFrame([], schema).schema), out, quarantine, ck).awaitTermination()
+    ok = sorted(r.batch for r in read_batches(spark, out, ["batch", *PAYOUT_RECORD_FIELDS]).collect())
+    assert ok == ["b1", "b2", "b2"]
+    bad = sorted(r.reason for r in read_batches(spark, quarantine, ["reason"]).collect())
+    assert bad == ["missing_key", "unknown_key"]
