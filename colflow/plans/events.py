@@ -40,6 +40,9 @@ DECLARED_PARAM_KEYS = [
 REPORT_PARAM_KEYS = ["book_id", "chapter_id", "duration", "keyword", "order_id", "amount"]
 
 EVENT_KEY_COLUMNS = ["phone_udid", "server_time", "event_id"]
+# A device's events in receipt-time order; equal times are ordered by event name (nulls first) so
+# that ranks are reproducible.
+TIMELINE_ORDER = ["server_time", "event_id"]
 
 
 def event_log_to_parquet(events: DataFrame, output: str, layout: ParquetLayout = PLAIN_LAYOUT) -> None:
@@ -163,8 +166,8 @@ def device_timeline_job(events: DataFrame, output: str, num_files: int | None =
     ranks come from a window over the same sorted partitions, with no extra shuffle or sort.
     """
     n = num_files or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    laid = secondary_sort(events.select(*EVENT_KEY_COLUMNS), ["phone_udid"], ["server_time"], n)
-    write_parquet(number_hash_layout(laid, ["phone_udid"], ["server_time"]), output)
+    laid = secondary_sort(events.select(*EVENT_KEY_COLUMNS), ["phone_udid"], TIMELINE_ORDER, n)
+    write_parquet(number_hash_layout(laid, ["phone_udid"], TIMELINE_ORDER), output)
 
 
 def device_event_order(events: DataFrame) -> DataFrame:
@@ -172,7 +175,7 @@ def device_event_order(events: DataFrame) -> DataFrame:
 
     Hot devices are split over several tasks (see :func:`colflow.operators.sorting.number_in_order`).
     """
-    return number_in_order(events.select(*EVENT_KEY_COLUMNS), ["phone_udid"], ["server_time"]).select(
+    return number_in_order(events.select(*EVENT_KEY_COLUMNS), ["phone_udid"], TIMELINE_ORDER).select(
         *EVENT_KEY_COLUMNS, "pos"
     )
 
@@ -282,7 +285,7 @@ GROUP BY key
 
 DEVICE_EVENT_ORDER_SQL = """
 SELECT phone_udid, server_time, event_id,
-       row_number() OVER (PARTITION BY phone_udid ORDER BY server_time) AS pos
+       row_number() OVER (PARTITION BY phone_udid ORDER BY server_time, event_id NULLS FIRST) AS pos
 FROM app_events
 """
 

@@ -32,6 +32,7 @@ CASES = [
     (events.run_params_to_columns, events.PARAMS_TO_COLUMNS_SQL),
     (events.run_param_key_audit, events.PARAM_KEY_AUDIT_SQL),
     (events.run_device_times, events.DEVICE_TIMES_SQL),
+    (events.run_device_timeline, events.DEVICE_EVENT_ORDER_SQL),
     (docs.run_scan_docs, docs.DOCS_SQL),
     (docs.run_links_flat, docs.LINKS_FLAT_SQL),
     (docs.run_name_languages_flat, docs.NAME_LANGUAGES_FLAT_SQL),
