@@ -150,6 +150,36 @@ def unreadable_parquet_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.mapInPandas(_footer_check(), "path string, problem string")
 
 
+def tolerant_read_losses(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Files whose rows :func:`scan_parquet_tolerant` doesn't return in full: ``path, stored_rows, read_rows, checksum``.
+
+    ``stored_rows`` comes from the footer and is null if that can't be read. Damaged pages and columns
+    of another type than asked for also show: ``checksum`` over the rows read makes the count read every column.
+    """
+
+    def footer_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow as pa
+
+        one = _footer_sizes()
+        for pdf in batches:
+            rows = []
+            for i in range(len(pdf)):
+                try:
+                    rows.append(int(next(one(iter([pdf.iloc[i : i + 1]])))["rows"].iloc[0]))
+                except (OSError, pa.ArrowException):
+                    rows.append(None)
+            yield pdf.assign(stored_rows=pd.array(rows, "Int64"))
+
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    stored = listing.load(path).select("path").mapInPandas(footer_rows, "path string, stored_rows bigint")
+    rows = scan_parquet_tolerant(spark, path, schema)
+    values = F.xxhash64(*[F.to_json(F.struct(F.col(f"`{c}`"))) for c in rows.columns])
+    read = rows.select(F.url_decode(F.col("_metadata.file_path")).alias("file"), values.alias("v")).groupBy("file").agg(F.count("v").alias("n"), F.bit_xor("v").alias("checksum"))
+    same = F.regexp_replace("path", "^file:/+", "/") == F.regexp_replace("file", "^file:/+", "/")
+    both = stored.join(read, same, "left").select("path", "stored_rows", F.coalesce("n", F.lit(0)).alias("read_rows"), "checksum")
+    return both.where("stored_rows is null or read_rows < stored_rows")
+
+
 def _footer_sizes():
     """pandas batch function: uncompressed data bytes and rows from each file's footer (self-contained)."""
 

@@ -142,6 +142,22 @@ def _bucket_folder(table: str, batch: int, bucket: int) -> str:
     return f"{table.rstrip('/')}/{DATA}/batch={batch}/bucket={bucket}"
 
 
+def _keep_bucket_count(spark, table: str, num_buckets: int) -> None:
+    """Store the bucket count with a new table; refuse another count for an existing one.
+
+    Keys would fall in other buckets than those that hold them, and be lost.
+    """
+    path = f"{table.rstrip('/')}/layout"
+    try:
+        stored = spark.read.schema("num_buckets int").parquet(path).first()
+    except AnalysisException:  # a new table
+        stored = None
+    if stored is None:
+        spark.createDataFrame([(num_buckets,)], "num_buckets int").coalesce(1).write.mode("append").parquet(path)
+    elif stored["num_buckets"] != num_buckets:
+        raise ValueError(f"{table} has {stored['num_buckets']} buckets and can't be continued with {num_buckets}")
+
+
 def _latest_buckets(spark, table: str, before: int | None = None) -> list[tuple[int, int]]:
     """``(bucket, batch)`` of the latest logged folder of each bucket (at most one row per bucket)."""
     try:
@@ -180,8 +196,10 @@ def start_sorted_values_merge(
 
     Batch ``n`` merges its own sorted values into the buckets its keys fall in, writes those buckets
     as ``batch=n`` folders, then logs them. A replayed batch rebuilds the same folders from the
-    buckets logged before it, so each line counts once. Invalid lines are left out.
+    buckets logged before it, so each line counts once. Invalid lines are left out. A table keeps
+    the bucket count it began with.
     """
+    _keep_bucket_count(lines.sparkSession, table, num_buckets)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
