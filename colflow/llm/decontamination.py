@@ -77,20 +77,22 @@ class PassageFinder:
         for bit, (size, own) in enumerate(self.by_size.items()):
             rows = np.array([numbers for _, numbers in own])
             self.sizes_of_pair[self._pairs(rows)] |= np.uint64(1 << bit % 64)
-            factors = random.integers(0, 1 << 63, (REPETITIONS, 2 * size), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-            places = random.integers(0, 2 * size, (REPETITIONS, PLACES))
-            table = defaultdict(list)
-            for i, keys in enumerate(self._keys(rows, factors, places)):
-                for key in keys:
-                    table[key].append(i)
-            self.plans[size] = np.uint64(bit % 64), factors, places, table
+            # Places in the first half of a walk do, and halve its cost.
+            factors = random.integers(0, 1 << 63, (REPETITIONS, size), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            places = random.integers(0, size, (REPETITIONS, PLACES))
+            keys = self._keys(rows, factors, places)
+            order = np.argsort(keys, axis=None)
+            self.plans[size] = bit % 64, factors, places, keys.reshape(-1)[order], order // REPETITIONS
 
     @staticmethod
-    def _keys(words: np.ndarray, factors: np.ndarray, places: np.ndarray) -> list[list[tuple[int, ...]]]:
-        """For each row, what its walks show at the sampled places, with the number of the repetition."""
+    def _keys(words: np.ndarray, factors: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For each row and repetition, a hash of what the walk shows at the sampled places."""
         repetition = np.arange(len(factors))
-        seen = walk(words, factors)[:, repetition[:, None], places]
-        return [[(r, *symbols) for r, symbols in enumerate(row)] for row in seen.tolist()]
+        seen = walk(words, factors)[:, repetition[:, None], places].astype(np.uint64)
+        keys = np.broadcast_to(repetition.astype(np.uint64), seen.shape[:2])
+        for place in range(places.shape[1]):
+            keys = (keys ^ keys >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + seen[:, :, place]
+        return keys
 
     @staticmethod
     def _pairs(words: np.ndarray) -> np.ndarray:
@@ -105,28 +107,47 @@ class PassageFinder:
         words = np.fromiter(map(self.vocabulary.__getitem__, names), np.int64, len(names))
         known = np.concatenate([[0], np.cumsum(words > 0)])
         sizes_of_pair = self.sizes_of_pair[self._pairs(words)] if len(words) else np.zeros(0, np.uint64)
+        # Most texts have too few of an item size's pairs close together, which the places of those pairs alone show.
+        marked = np.flatnonzero(sizes_of_pair)
+        bits = np.unpackbits(sizes_of_pair[marked].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(bool)
+        totals = bits.sum(axis=0).tolist()
         for size, own in self.by_size.items():
-            bit, factors, places, table = self.plans[size]
+            bit, factors, places, item_keys, items = self.plans[size]
             edits = int(EDITS * size)
-            pairs = np.concatenate([[0], np.cumsum(sizes_of_pair >> bit & np.uint64(1), dtype=np.int64)])
+            least = size - 1 - 2 * edits
+            if least > 0:
+                if totals[bit] < least:
+                    continue
+                at = marked[bits[:, bit]]
+                if (at[least - 1 :] - at[: len(at) - least + 1]).min() > size - 2:
+                    continue
+            pairs = np.concatenate([[0], np.cumsum(sizes_of_pair >> np.uint64(bit) & np.uint64(1), dtype=np.int64)])
             starts = np.arange(len(words) - size + edits + 1)
             # An edit spoils one word and two pairs of neighbours; windows with fewer left can't be close enough.
             ends = np.minimum(starts + size, len(words))
-            enough = pairs[np.maximum(ends - 1, 0)] - pairs[np.minimum(starts, len(pairs) - 1)] >= size - 1 - 2 * edits
+            enough = pairs[np.maximum(ends - 1, 0)] - pairs[np.minimum(starts, len(pairs) - 1)] >= least
             starts = starts[enough & (known[ends] - known[starts] >= size - edits)]
             if not len(starts):
                 continue
             windows = np.append(words, np.full(size, -1))[starts[:, None] + np.arange(size)]
+            own_words = [set(numbers.tolist()) for _, numbers in own]
             compared: dict[int, int] = {}  # the last place where each item was compared, which covers its surroundings
-            for start, keys in zip(starts.tolist(), self._keys(windows, factors, places)):
-                for i in {i for key in keys for i in table.get(key, ())}:
+            keys = self._keys(windows, factors, places)
+            first, last = np.searchsorted(item_keys, keys), np.searchsorted(item_keys, keys, side="right")
+            for row in np.flatnonzero((first < last).any(axis=1)).tolist():
+                start = int(starts[row])
+                agreed = {i for a, b in zip(first[row].tolist(), last[row].tolist()) if a < b for i in items[a:b].tolist()}
+                around = set(words[max(0, start - edits) : start + size + 2 * edits].tolist())
+                for i in agreed:
                     if start <= compared.get(i, -1) or found.get(own[i][0], (1,))[0] == 0:
                         continue
+                    if len(own_words[i] - around) > edits:  # each missing word takes an edit
+                        continue
                     compared[i] = start + edits
                     low = max(0, start - edits)
-                    least = least_edits(own[i][1], words[low : start + size + 2 * edits])
-                    if least <= edits and (least, start) < found.get(own[i][0], (size, 0)):
-                        found[own[i][0]] = (least, start)
+                    changed = least_edits(own[i][1], words[low : start + size + 2 * edits])
+                    if changed <= edits and (changed, start) < found.get(own[i][0], (size, 0)):
+                        found[own[i][0]] = (changed, start)
         return [(item, start, least) for item, (least, start) in sorted(found.items())]
 
 
