@@ -78,7 +78,12 @@ class LowerCaseWordTokenizer:
         if len(self.known) > 500_000:
             self.known.clear()
         new = list({p for ps in parts for p in ps if p not in self.known})
-        self.known.update(zip(new, self._library(new)))
+        # A lower-case word of plain letters passes the library's other steps unchanged, so its model takes it directly.
+        plain = [p for p in new if p.isascii() and p.isalpha()]
+        tokenize = self.tokenizer.model.tokenize
+        self.known.update((p, [t.id for t in tokenize(p)]) for p in plain)
+        rest = [p for p in new if p not in self.known]
+        self.known.update(zip(rest, self._library(rest)))
         out = [self.known[ps[0]] if len(ps) == 1 else self.known[ps[0]] + self.known[ps[1]] for ps in parts]
         for long in [p for p in new if len(p) > 100]:
             del self.known[long]
