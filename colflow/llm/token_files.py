@@ -48,15 +48,17 @@ def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-#: A word of Latin letters and the punctuation after it, which the vocabulary's split pattern always parts.
-_WORD_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?:;*$%&#]+)?").fullmatch
+#: Texts that can't be lower-cased first: with letters beyond Latin, combining marks, or what may be a special token.
+_KEEP_CASE = re.compile(r"[^\x00-\u02ff\u2000-\u206f]|<\|").search
+#: Closing marks after a letter or digit, from which the vocabulary's split pattern always parts them.
+_CLOSING_MARKS = re.compile(r"([.,!?:;*$%&#](?<=[^\W_].)[.,!?:;*$%&#]*)(?= |$)").sub
 
 
 class LowerCaseWordTokenizer:
     """The tokenizers library over texts cut at spaces and line ends, which no token spans.
 
-    The vocabulary lower-cases texts, so a word is looked up without its case and closing marks, and
-    the library sees each distinct word once.
+    The vocabulary lower-cases texts, so Latin texts are cut into lower-case words and their closing marks, and
+    the library sees each distinct one once.
     """
 
     def __init__(self, path: str) -> None:
@@ -67,27 +69,22 @@ class LowerCaseWordTokenizer:
         probe = "Ab's  x.\nÉ!?"
         if self._library([probe])[0] != sum(self._library(["ab's", "x", ".", "é", "!?"]), []):
             raise ValueError(f"{path}: the vocabulary must drop case and white space")
-        self.known: dict[str, list[int]] = {}
-        self.encode = WordEncoder(lambda t: t.replace("\n", " ").split(" "), self._encode_words)
+        self.encode = WordEncoder(self._split, self._encode_words)
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        text = text.replace("\n", " ")
+        return (text if _KEEP_CASE(text) else _CLOSING_MARKS(r" \1", text.lower())).split(" ")
+
     def _encode_words(self, words: list[str]) -> list[list[int]]:
-        parts = [[p for p in m.groups() if p] if (m := _WORD_AND_MARKS(w.lower())) else [w] for w in words]
-        if len(self.known) > 500_000:
-            self.known.clear()
-        new = list({p for ps in parts for p in ps if p not in self.known})
         # A lower-case word of plain letters passes the library's other steps unchanged, so its model takes it directly.
-        plain = [p for p in new if p.isascii() and p.isalpha()]
         tokenize = self.tokenizer.model.tokenize
-        self.known.update((p, [t.id for t in tokenize(p)]) for p in plain)
-        rest = [p for p in new if p not in self.known]
-        self.known.update(zip(rest, self._library(rest)))
-        out = [self.known[ps[0]] if len(ps) == 1 else self.known[ps[0]] + self.known[ps[1]] for ps in parts]
-        for long in [p for p in new if len(p) > 100]:
-            del self.known[long]
-        return out
+        out = [[t.id for t in tokenize(w)] if w.isascii() and w.isalpha() and w.islower() else None for w in words]
+        rest = iter(self._library([w for w, ids in zip(words, out) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in out]
 
 
 @lru_cache(maxsize=2)

@@ -55,6 +55,17 @@ def test_pieces_match_the_library(spark, odd):
         assert row["decoded_text"] == library.decode(row["piece_ids"]) and row["score"] == "own"
 
 
+def test_words_are_encoded_as_in_their_text():
+    """Made-up texts of characters where cutting and lower-casing could go wrong."""
+    tokenizer, random = word_tokenizer(tokenizer_file("word_bpe_49k.json")), np.random.default_rng(1)
+    letters = np.array(list("aAbZsS't.,!?:;*$%&()\"_-… 1²½ÉéßİŒ\n\t“”K\u0301\u200d"))
+    texts = ["".join(random.choice(letters, n)) for n in random.integers(0, 40, 3000)]
+    texts += ["J\u030c Σ ΑΣ. ΟΔΥΣ, J\u030c.", "<|ENDOFTEXT|>. a<|startoftext|>", "中文, Ab."]
+    ids, sizes = tokenizer.encode(texts)
+    for text, got in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
+        assert tokenizer.tokenizer.encode(text, add_special_tokens=False).ids == got.tolist(), text
+
+
 def test_token_files_match_the_library(spark, odd, workdir):
     write_token_files(odd, f"{workdir}/t", end_id=2)
     rows = read_token_files(spark, f"{workdir}/t").orderBy("doc_id").collect()
