@@ -111,11 +111,13 @@ class WordEncoder:
     """Encodes texts word by word, calling ``encode`` once for each word it doesn't remember.
 
     ``split`` cuts a text into the words that can be encoded apart; ``encode`` turns a list of new
-    words into a list of id lists.
+    words into a list of id lists. ``remembered`` bounds the words kept.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]]) -> None:
-        self.split, self.encode = split, encode
+    def __init__(
+        self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]], remembered: int = REMEMBERED_WORDS
+    ) -> None:
+        self.split, self.encode, self.remembered = split, encode, remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -123,7 +125,7 @@ class WordEncoder:
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` end to end, and how many each text has; a null text counts as empty."""
-        if len(self.words) > REMEMBERED_WORDS or self.remembered_chars > 16 * REMEMBERED_WORDS:
+        if len(self.words) > self.remembered or self.remembered_chars > 16 * self.remembered:
             self._forget()
         numbers = [self.words.numbers(self.split(t)) if t else np.zeros(0, np.int64) for t in texts]
         new = self.words.take_new()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colflow.llm.pieces import tokenizer_file
-from colflow.llm.texts import WordEncoder, with_text_columns
+from colflow.llm.texts import WordEncoder, slices, with_text_columns
 
 #: For each control byte, the byte counts less one of its four tokens.
 _CODES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8)
@@ -69,7 +69,7 @@ class LowerCaseWordTokenizer:
         probe = "Ab's  x.\nÉ!?"
         if self._library([probe])[0] != sum(self._library(["ab's", "x", ".", "é", "!?"]), []):
             raise ValueError(f"{path}: the vocabulary must drop case and white space")
-        self.encode = WordEncoder(self._split, self._encode_words)
+        self.encode = WordEncoder(self._split, self._encode_words, remembered=1_000_000)
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -124,10 +124,10 @@ def write_token_files(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(end_id + 1, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                got = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                total = np.pad(total, (0, max(0, len(got) - len(total))))
-                total[: len(got)] += got
+            for _, ids in slices(batch, batch.column(0)):
+                got = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
+                got[: len(total)] += total
+                total = got
             total[end_id] += batch.num_rows
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
