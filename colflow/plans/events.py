@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colflow.operators.maps import (
@@ -23,7 +23,13 @@ from colflow.operators.maps import (
     key_usage,
     map_values_to_columns,
 )
-from colflow.operators.sorting import group_sorted_values, number_hash_layout, number_in_order, secondary_sort
+from colflow.operators.sorting import (
+    group_sorted_value_chunks,
+    group_sorted_values,
+    number_hash_layout,
+    number_in_order,
+    secondary_sort,
+)
 from colflow.plans.tables import read_table
 from colflow.schemas import EVENT_COLUMNS, EVENT_MAP_FIELD
 from colflow.session import fresh_dir
@@ -43,6 +49,8 @@ EVENT_KEY_COLUMNS = ["phone_udid", "server_time", "event_id"]
 # A device's events in receipt-time order; equal times are ordered by event name (nulls first) so
 # that ranks are reproducible.
 TIMELINE_ORDER = ["server_time", "event_id"]
+# Receipt times in one row of the chunked list.
+TIME_CHUNK_SIZE = 100
 
 
 def event_log_to_parquet(events: DataFrame, output: str, layout: ParquetLayout = PLAIN_LAYOUT) -> None:
@@ -83,9 +91,9 @@ def compact_files(
     total = parquet_file_stats(spark, source).agg(F.sum(measure)).first()[0] or 0
     n = max(1, -(-int(total) // target_file_bytes))
     # The scan already packs small files into read partitions; coalescing merges them into n
-    # output files without a shuffle.
+    # output files without a shuffle. Only a scan with fewer partitions than files is dealt anew.
     data = spark.read.parquet(source)
-    write_parquet(data.coalesce(n), output, layout)
+    write_parquet(data.coalesce(n) if data.rdd.getNumPartitions() >= n else data.repartition(n), output, layout)
     return n
 
 
@@ -101,28 +109,31 @@ def compact_partitioned(
 
     Each partition's size comes from its file footers (one row per file, read in tasks). The
     per-partition file counts form a small cached table with one row per partition value, which
-    adaptive execution broadcasts while it is small. Rows are spread over a partition's files by row
-    id, so a large partition is written by several tasks and a small one by one. Rows
-    and map entry order are unchanged; ``output`` must differ from ``source``. Returns
+    adaptive execution broadcasts while it is small. Every output file has a number of its own, and rows are
+    spread over a partition's files by row id, so a large partition is written by several tasks and a
+    small one by one. Rows and map entry order are unchanged; ``output`` must differ from ``source``. Returns
     ``<partition_col>, files`` as planned.
     """
     measure = "data_bytes" if layout.compression in ("none", "uncompressed") else "stored_bytes"
-    stats = parquet_file_stats(spark, source).withColumn(
-        partition_col, F.regexp_extract("path", f"/{partition_col}=([^/]+)/", 1)
-    )
-    plan = stats.groupBy(partition_col).agg(
+    # Folder names escape some characters, and name a null value in their own way.
+    folder = F.regexp_extract("path", f"/{partition_col}=([^/]+)/", 1)
+    value = F.when(folder != "__HIVE_DEFAULT_PARTITION__", F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))))
+    sizes = parquet_file_stats(spark, source).withColumn(partition_col, value).groupBy(partition_col).agg(
         F.greatest(F.lit(1), F.ceil(F.sum(measure) / F.lit(target_file_bytes))).cast("int").alias("files")
-    ).cache()
+    )
+    earlier = Window.orderBy(partition_col).rowsBetween(Window.unboundedPreceding, -1)  # a row per partition value
+    plan = sizes.withColumn("first_file", F.coalesce(F.sum("files").over(earlier), F.lit(0)).cast("int")).cache()
     data = spark.read.option("basePath", source).parquet(source)
     data = data.withColumn(partition_col, F.col(partition_col).cast("string"))
-    # A row id, not a hash of the row, picks the file slot, so copies of one row are spread too.
-    spread = data.join(plan, partition_col).withColumn(
-        "_file", F.pmod(F.monotonically_increasing_id(), F.col("files"))
-    )
+    slots = plan.select(F.col(partition_col).alias("_value"), "files", "first_file")
+    # A row id, not a hash of the row, picks the file, so copies of one row are spread too. Rows whose value
+    # reads otherwise than its folder name (007 as 7) still find a file.
+    file = F.col("first_file") + F.pmod(F.monotonically_increasing_id(), F.col("files")).cast("int")
+    spread = data.join(slots, F.col(partition_col).eqNullSafe(F.col("_value")), "left").withColumn("_file", F.coalesce(file, F.lit(0)))
     total = plan.agg(F.sum("files")).first()[0] or 1
-    laid = spread.repartition(int(total), partition_col, "_file").drop("files", "_file")
+    laid = spread.repartitionById(int(total), "_file").select(*data.columns)
     write_parquet(laid, output, layout, partition_by=[partition_col])
-    return plan
+    return plan.select(partition_col, "files")
 
 
 def events_text_export(
@@ -187,6 +198,12 @@ def device_times(events: DataFrame) -> DataFrame:
     )
 
 
+def device_time_chunks(events: DataFrame, chunk_size: int = TIME_CHUNK_SIZE) -> DataFrame:
+    """``phone_udid, chunk, times``: receipt times ascending in chunks, so no row or task holds a busy device's whole list."""
+    chunks = group_sorted_value_chunks(events, ["phone_udid"], "server_time", chunk_size)
+    return chunks.withColumnRenamed("values", "times")
+
+
 # ---------------------------------------------------------------------------------------------
 # Runs over the tables folder
 
@@ -244,6 +261,14 @@ def run_device_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return device_times(_events(spark, tables_dir))
 
 
+def run_device_time_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return device_time_chunks(_events(spark, tables_dir))
+
+
+def run_device_event_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return device_event_order(_events(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views) stating what the table runs return
 
@@ -294,4 +319,12 @@ SELECT phone_udid, count(*) AS events, list(server_time ORDER BY server_time) AS
 FROM app_events GROUP BY phone_udid
 """
 
+DEVICE_TIME_CHUNKS_SQL = f"""
+SELECT phone_udid, chunk, list(server_time ORDER BY server_time) AS times
+FROM (SELECT phone_udid, server_time,
+             (row_number() OVER (PARTITION BY phone_udid ORDER BY server_time) - 1) // {TIME_CHUNK_SIZE} AS chunk
+      FROM app_events)
+GROUP BY phone_udid, chunk
+"""
+
 EVENT_TABLE_SQL = f"SELECT {', '.join(EVENT_COLUMNS)}, ds FROM app_events"

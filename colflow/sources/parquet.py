@@ -95,20 +95,27 @@ def scan_parquet_tolerant(spark: SparkSession, path: str, schema: T.StructType)
     return spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path)
 
 
+def _file_opener():
+    """A function, self-contained for workers, from a listed path to its file system and the file's path there."""
+
+    def open_fs(path: str):
+        from urllib.parse import quote
+
+        from pyarrow import fs
+
+        if path.startswith(("/", "file:")):  # Spark lists paths unescaped
+            return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+        return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+    return open_fs
+
+
 def _footer_check():
-    """pandas batch function: check each listed file's Parquet magic bytes (self-contained for workers)."""
+    """pandas batch function: check each listed file's Parquet magic bytes."""
+    open_fs = _file_opener()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from urllib.parse import unquote, urlparse
-
         import pandas as pd
-        from pyarrow import fs as pafs
-
-        def open_fs(uri):
-            u = urlparse(uri)
-            if u.scheme in ("", "file"):
-                return pafs.LocalFileSystem(), unquote(u.path)
-            return pafs.FileSystem.from_uri(uri)
 
         for pdf in batches:
             problems = []
@@ -181,20 +188,12 @@ def tolerant_read_losses(spark: SparkSession, path: str, schema: T.StructType |
 
 
 def _footer_sizes():
-    """pandas batch function: uncompressed data bytes and rows from each file's footer (self-contained)."""
+    """pandas batch function: uncompressed data bytes and rows from each file's footer."""
+    open_fs = _file_opener()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from urllib.parse import unquote, urlparse
-
         import pandas as pd
         import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
-
-        def open_fs(uri):
-            u = urlparse(uri)
-            if u.scheme in ("", "file"):
-                return pafs.LocalFileSystem(), unquote(u.path)
-            return pafs.FileSystem.from_uri(uri)
 
         for pdf in batches:
             sizes, stored, rows = [], [], []

@@ -18,6 +18,7 @@ CASES = [
     (booklines.run_text_to_nested_parquet, booklines.FIXED_RECORD_PER_LINE_SQL),
     (summary.run_export_all_months, summary.MONTH_LINES_SQL),
     (summary.run_null_export_rows, summary.NULL_EXPORT_ROWS_SQL),
+    (summary.run_summary_maps, summary.SUMMARY_MAPS_SQL),
     (summary.run_summary_table_by_month, summary.MONTH_TOTALS_SQL),
     (payouts.run_records_quarantine, payouts.VALID_RECORDS_SQL),
     (payouts.run_record_rejects, payouts.RECORD_REJECTS_SQL),
@@ -33,6 +34,8 @@ CASES = [
     (events.run_param_key_audit, events.PARAM_KEY_AUDIT_SQL),
     (events.run_device_times, events.DEVICE_TIMES_SQL),
     (events.run_device_timeline, events.DEVICE_EVENT_ORDER_SQL),
+    (events.run_device_event_order, events.DEVICE_EVENT_ORDER_SQL),
+    (events.run_device_time_chunks, events.DEVICE_TIME_CHUNKS_SQL),
     (docs.run_scan_docs, docs.DOCS_SQL),
     (docs.run_links_flat, docs.LINKS_FLAT_SQL),
     (docs.run_name_languages_flat, docs.NAME_LANGUAGES_FLAT_SQL),

@@ -171,3 +171,24 @@ def test_partitioned_compaction_sizes_each_day(spark, workdir):
         assert 1 <= len(files) <= n
     back = spark.read.parquet(out)
     assert back.count() == 30300 and back.where(F.col("ds") == "2019-04-02").count() == 300
+
+
+def test_compaction_writes_the_planned_files(spark, workdir):
+    from colflow.plans.events import compact_files, compact_partitioned
+    from colflow.sources.parquet import parquet_file_stats
+
+    rows = spark.range(40_000).selectExpr("id", "cast(id % 7 as string) as k", "case when id % 8 < 7 then concat('a:b+', id % 8) end as ds")
+    flat, days = os.path.join(workdir, "one"), os.path.join(workdir, "days")
+    rows.coalesce(1).write.parquet(flat)
+    planned = compact_files(spark, flat, os.path.join(workdir, "more"), target_file_bytes=100_000)
+    sizes = [r.rows for r in parquet_file_stats(spark, os.path.join(workdir, "more")).collect()]
+    assert planned == len(sizes) > 1 and max(sizes) < 1.25 * 40_000 / planned
+
+    rows.write.partitionBy("ds").parquet(days)
+    out = os.path.join(workdir, "days-compacted")
+    plan = compact_partitioned(spark, days, out, target_file_bytes=20_000)
+    files = parquet_file_stats(spark, out).collect()
+    assert len(files) == sum(r.files for r in plan.collect()) > 8
+    assert max(r.rows for r in files) < 1.25 * min(r.rows for r in files)
+    back = spark.read.parquet(out).select("id", "k", "ds")
+    assert back.count() == 40_000 and back.exceptAll(rows).isEmpty()  # also the rows without a day
