@@ -8,6 +8,7 @@ and numpy arrays hold what is known about each number.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,7 @@ class RaggedRows:
         sizes = np.fromiter(map(len, rows), np.int64, len(rows))
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.flat = np.concatenate([self.flat, np.fromiter((x for row in rows for x in row), np.int32, int(sizes.sum()))])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(rows), np.int32, int(sizes.sum()))])
 
     def gather(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows ``numbers`` joined end to end, and the size of each."""

@@ -58,14 +58,17 @@ class LowerCaseWordTokenizer:
     """The tokenizers library over texts cut at spaces and line ends, which no token spans.
 
     The vocabulary lower-cases texts, so Latin texts are cut into lower-case words and their closing marks, and
-    the library sees each distinct one once.
+    each distinct one is encoded once.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        #: How the vocabulary spells the bytes of Latin letters beyond ASCII.
+        self.spelling = {c: spell(chr(c))[0][0] for c in range(0x80, 0x300) if chr(c).isalpha()}
         probe = "Ab's  x.\nÉ!?"
         if self._library([probe])[0] != sum(self._library(["ab's", "x", ".", "é", "!?"]), []):
             raise ValueError(f"{path}: the vocabulary must drop case and white space")
@@ -77,14 +80,15 @@ class LowerCaseWordTokenizer:
     @staticmethod
     def _split(text: str) -> list[str]:
         text = text.replace("\n", " ")
-        return (text if _KEEP_CASE(text) else _CLOSING_MARKS(r" \1", text.lower())).split(" ")
+        plain = "<|" not in text if text.isascii() else not _KEEP_CASE(text)
+        return (_CLOSING_MARKS(r" \1", text.lower()) if plain else text).split(" ")
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
-        # A lower-case word of plain letters passes the library's other steps unchanged, so its model takes it directly.
-        tokenize = self.tokenizer.model.tokenize
-        out = [[t.id for t in tokenize(w)] if w.isascii() and w.isalpha() and w.islower() else None for w in words]
-        rest = iter(self._library([w for w, ids in zip(words, out) if ids is None]))
-        return [next(rest) if ids is None else ids for ids in out]
+        # A lower-case word of Latin letters passes the library's other steps unchanged, so its model takes it directly.
+        tokenize, spelling = self.tokenizer.model.tokenize, self.spelling
+        direct = [w.isalpha() and w.islower() and (w.isascii() or not _KEEP_CASE(w)) for w in words]
+        rest = iter(self._library([w for w, known in zip(words, direct) if not known]))
+        return [[t.id for t in tokenize(w if w.isascii() else w.translate(spelling))] if known else next(rest) for w, known in zip(words, direct)]
 
 
 @lru_cache(maxsize=2)
