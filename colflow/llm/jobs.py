@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colflow.llm.decontamination import find_benchmark_passages
-from colflow.llm.language import learn_languages, predict_language
+from colflow.llm.language import learn_languages, predict_language, sample_labelled
 from colflow.llm.line_dedup import drop_shared_lines, index_lines
 from colflow.llm.pieces import encode_pieces
 from colflow.llm.quality import classify_quality
@@ -58,9 +58,9 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict every document's language, learned from four fifths of the labelled ones."""
+    """Predict every document's language, learned from about 5,000 labelled ones of each language outside the held-out fifth."""
     docs = read_table(spark, tables_dir, "documents")
-    model = learn_languages(docs.where(~held_out()))
+    model = learn_languages(sample_labelled(docs.where(~held_out())))
     return predict_language(docs.select("doc_id", "text"), model, keep=["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 

@@ -25,6 +25,14 @@ _STRETCH = 32  # characters scored at a time; longer words are cut, which keeps
 _GAP = "\x00"  # stands between stretches; no piece holds it
 _SMOOTHING = 0.1  # occurrences every piece is given in every language
 _UNKNOWN_CHARACTER = 1e-7  # probability of a character without a piece
+_MARKS = ".,;:!?"  # say little about a language, but would make new words
+
+
+def _words(text: str) -> list[str]:
+    text = text.lower()
+    for mark in _MARKS:
+        text = text.replace(mark, " ")
+    return text.split()
 
 
 @dataclass(frozen=True)
@@ -38,6 +46,18 @@ class LanguageModel:
     vocabulary: str
 
 
+def sample_labelled(df: DataFrame, max_rows: int = 5_000, doc_id: str = "doc_id", lang: str = "lang") -> DataFrame:
+    """About ``max_rows`` rows of each language, chosen by a hash of their id, or all where there are fewer.
+
+    Piece probabilities hardly change beyond some thousand texts. Rows without a label or id are left out.
+    """
+    counts = df.where(F.col(lang).isNotNull()).groupBy(F.col(lang).cast("string").alias("lang")).count().collect()  # a row per language
+    if not counts:
+        return df.where("false")
+    shares = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], max_rows / r["count"])])
+    return df.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 20)) < shares[F.col(lang).cast("string")] * (1 << 20)).where(F.col(doc_id).isNotNull())
+
+
 def learn_languages(
     df: DataFrame, text: str = "text", lang: str = "lang", vocabulary: str = "piece_bpe_32k.model", tokenizer_dir: str | None = None
 ) -> LanguageModel:
@@ -52,7 +72,7 @@ def learn_languages(
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for rows, texts in slices(batch, batch.column(1)):
-                ids, sizes = codec.encode([t.lower() for t in texts])
+                ids, sizes = codec.encode([" ".join(_words(t)) for t in texts])
                 names, number = np.unique(rows.column(0).to_pylist(), return_inverse=True)
                 for i, name in enumerate(names.tolist()):
                     total = totals.setdefault(name, np.zeros(len(codec.texts) + 1, np.int64))
@@ -75,7 +95,7 @@ def learn_languages(
 def word_log_probabilities(words: list[str], codec, pieces: np.ndarray) -> np.ndarray:
     """For each word and language, the log of the summed probability of all segmentations."""
     stretches = [w[i : i + _STRETCH] for w in words for i in range(0, len(w), _STRETCH)]
-    owner = np.repeat(np.arange(len(words)), [-(-len(w) // _STRETCH) for w in words])
+    counts = np.array([-(-len(w) // _STRETCH) for w in words])
     sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
     first = np.cumsum(sizes + 1) - sizes - 1
     found = np.fromiter(codec.automaton.iter(_GAP.join(stretches)), [("end", "i8"), ("piece", "i8")])
@@ -93,9 +113,7 @@ def word_log_probabilities(words: list[str], codec, pieces: np.ndarray) -> np.nd
             sums[at, row[hits[firsts]]] = np.add.reduceat(sums[start[hits], row[hits]] * pieces[found["piece"][hits]], firsts, axis=0)
         unknown = (sums[at, :, 0] == 0) & (sizes >= at)
         sums[at, unknown] = sums[at - 1, unknown] * _UNKNOWN_CHARACTER
-    out = np.zeros((len(words), pieces.shape[1]))
-    np.add.at(out, owner, np.log(sums[sizes, np.arange(len(stretches))]))
-    return out
+    return np.add.reduceat(np.log(sums[sizes, np.arange(len(stretches))]), np.cumsum(counts) - counts, axis=0)
 
 
 def predict_language(
@@ -115,7 +133,7 @@ def predict_language(
         def compute(texts, _):
             if len(known["words"]) > REMEMBERED_WORDS:
                 known.update(words=WordNumbers(), scores=known["scores"][:0])
-            numbers = [known["words"].numbers(t.lower().split()) if t else None for t in texts]
+            numbers = [known["words"].numbers(_words(t)) if t else None for t in texts]
             new = [SPACE + w for w in known["words"].take_new()]
             if new and model.languages:
                 known["scores"] = np.concatenate([known["scores"], word_log_probabilities(new, codec, model.pieces)])

@@ -17,7 +17,7 @@ from colflow.llm.chat import conversation_digests, format_conversations, read_tu
 from colflow.llm.components import connected_components
 from colflow.llm.decontamination import EDITS, PassageFinder, find_benchmark_passages
 from colflow.llm.fingerprints import learn_lexicon, likeness, with_fingerprint
-from colflow.llm.language import learn_languages, predict_language
+from colflow.llm.language import learn_languages, predict_language, sample_labelled, word_log_probabilities
 from colflow.llm.line_dedup import CuckooFilter, add_documents, drop_shared_lines, index_lines, remove_documents
 from colflow.llm.pieces import encode_pieces, piece_codec, tokenizer_file
 from colflow.llm.quality import classify_quality
@@ -60,6 +60,8 @@ def test_words_are_encoded_as_in_their_text():
     tokenizer, random = word_tokenizer(tokenizer_file("word_bpe_49k.json")), np.random.default_rng(1)
     letters = np.array(list("aAbZsS't.,!?:;*$%&()\"_-… 1²½ÉéßİŒ\n\t“”K\u0301\u200d"))
     texts = ["".join(random.choice(letters, n)) for n in random.integers(0, 40, 3000)]
+    latin = np.array([chr(c) for c in range(0x61, 0x300) if chr(c).isalpha()])
+    texts += ["".join(random.choice(latin, n)) + "".join(random.choice(letters, n % 3)) for n in random.integers(1, 6, 3000)]
     texts += ["J\u030c Σ ΑΣ. ΟΔΥΣ, J\u030c.", "<|ENDOFTEXT|>. a<|startoftext|>", "中文, Ab."]
     ids, sizes = tokenizer.encode(texts)
     for text, got in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
@@ -185,6 +187,29 @@ def test_languages_of_odd_texts(spark, odd):
     assert {r["lang_pred"] for r in predict_language(odd, nothing).collect()} == {"und"}
 
 
+def test_words_sum_all_segmentations():
+    codec = piece_codec(tokenizer_file("piece_bpe_32k.model"))
+    pieces = np.random.default_rng(1).random((len(codec.texts), 2))
+    usable = {text: i for text, i in codec.automaton.items()}
+
+    def total(word):
+        ends = [pieces[usable[word[:n]]] * total(word[n:]) for n in range(1, len(word) + 1) if word[:n] in usable]
+        return sum(ends) if word else np.ones(2)
+
+    words = ["▁the", "▁a", "▁ending", "▁théâtre", "▁x1"]
+    long = "▁" + "ab" * 40
+    got = word_log_probabilities([*words, long, "▁the"], codec, pieces)
+    assert np.allclose(got[:5], np.log([total(w) for w in words])) and np.isfinite(got).all() and (got[-1] == got[0]).all()
+
+
+def test_training_sample_is_bounded_per_language(spark):
+    rows = [(i, "en" if i % 10 else "fr") for i in range(20_000)] + [(None, "en"), (-1, None)]
+    df = spark.createDataFrame(rows, "doc_id bigint, lang string")
+    got = dict(sample_labelled(df, 3000).groupBy("lang").count().collect())
+    assert got["fr"] == 2000 and 2700 < got["en"] < 3300
+    assert sample_labelled(df.where("lang is null")).count() == 0
+
+
 def test_quality_on_held_out_labels(spark, tables_root):
     got = jobs.document_quality(spark, f"{tables_root}/sf0.1").where("held_out").join(read_table(spark, f"{tables_root}/sf0.1", "labels"), "doc_id")
     kept, dropped = (got.where(F.col("quality") == q).select(F.avg("predicted")).first()[0] for q in (1, 0))
