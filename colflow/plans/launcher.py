@@ -19,8 +19,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from colflow.plans import accounts, booklines, events, payouts, summary
+from colflow.plans import accounts, booklines, convert, events, payouts, summary
 from colflow.plans.tables import table_path
 from colflow.session import fresh_dir
 
@@ -89,6 +91,16 @@ def _compact_by_day(spark: SparkSession, source: str, output: str) -> None:
     events.compact_partitioned(spark, source, output)
 
 
+def _parquet_to_text(spark: SparkSession, source: str, output: str, columns: str, sep: str = ",", null_text: str = "") -> None:
+    convert.parquet_to_text(spark, source, output, columns.split(","), sep, null_text)
+
+
+def _text_to_parquet(
+    spark: SparkSession, source: str, output: str, quarantine: str, schema: str, sep: str = ",", null_text: str = ""
+) -> None:
+    convert.delimited_to_parquet(spark, source, output, quarantine, T.StructType.fromDDL(schema), sep, null_text)
+
+
 JOBS: dict[str, Callable[..., None]] = {
     "event_log_to_parquet": _event_log_to_parquet,
     "events_by_day": _events_by_day,
@@ -104,6 +116,8 @@ JOBS: dict[str, Callable[..., None]] = {
     "payout_records_quarantine": _payout_records_quarantine,
     "payout_records_by_load_day": _payout_records_by_load_day,
     "accounts_quarantine": _accounts_quarantine,
+    "parquet_to_text": _parquet_to_text,
+    "text_to_parquet": _text_to_parquet,
     "compact": _compact,
     "compact_by_day": _compact_by_day,
 }
@@ -143,6 +157,24 @@ def run_launch_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_frame(spark, report)
 
 
+def run_launch_accounts_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Launch the generic text export over the reader accounts; returns the written lines."""
+    out = fresh_dir(spark, "accounts-text")
+    columns = "id,name,age,group1.test1,group1.test2"
+    report = launch(spark, "parquet_to_text", table_path(tables_dir, "reader_accounts"), out, columns, "\t", "\\N")
+    if not report.succeeded:
+        raise RuntimeError(report.error)
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the text export returns
+ACCOUNT_LINES_SQL = """
+SELECT concat_ws(chr(9), coalesce(CAST(id AS VARCHAR), '\\N'), coalesce(CAST(name AS VARCHAR), '\\N'), coalesce(CAST(age AS VARCHAR), '\\N'),
+                 coalesce(CAST(group1.test1 AS VARCHAR), '\\N'), coalesce(CAST(group1.test2 AS VARCHAR), '\\N')) AS line
+FROM reader_accounts
+"""
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = list(sys.argv[1:] if argv is None else argv)
     if not argv:

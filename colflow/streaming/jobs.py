@@ -226,3 +226,17 @@ def start_sorted_values_merge(
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
+
+
+def start_counts(counts: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Write the full, current counts of an aggregated stream to a folder ``batch=<n>`` after each batch.
+
+    The latest folder is the result. Counts are part of the saved progress, and a repeated batch replaces its own
+    folder, so every row counts once across restarts.
+    """
+
+    def write(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch={number}")
+
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return writer.foreachBatch(write).start()

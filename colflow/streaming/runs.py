@@ -8,13 +8,16 @@ is kept in a fresh checkpoint folder below the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colflow.plans.summary import read_month_lines
 from colflow.plans.tables import table_path
+from colflow.plans.usage import late_uploads
 from colflow.schemas import EVENT_TABLE_SCHEMA, PAYOUT_RECORD_FIELDS
 from colflow.session import fresh_dir
 from colflow.streaming.jobs import (
     read_batches,
+    start_counts,
     start_events_to_day_table,
     start_map_records,
     start_param_entries,
@@ -59,3 +62,11 @@ def run_stream_param_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = start_param_entries(_table_stream(spark, tables_dir, "app_events"), f"{work}/entries", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/entries")
+
+
+def run_stream_late_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = fresh_dir(spark, "stream-late")
+    counts = late_uploads(_table_stream(spark, tables_dir, "app_events"))
+    start_counts(counts, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
+    table = spark.read.parquet(f"{work}/counts")
+    return table.join(table.agg(F.max("batch").alias("batch")), "batch").select(*counts.columns)

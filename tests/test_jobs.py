@@ -142,3 +142,28 @@ def test_every_launcher_job_takes_its_arguments(spark, workdir):
     report = launch(spark, "summary_months_to_text", src, os.path.join(workdir, "months"))
     assert report.succeeded, report.error
     assert [r.value for r in spark.read.text(os.path.join(workdir, "months")).collect()] == ["1,a,10001,p,1.50,1"]
+
+
+def test_delimited_text_loads_or_is_set_aside(spark, workdir):
+    """Made-up lines: two that fit, and four with a wrong count, a space, a number out of range or an empty number."""
+    from colflow.plans.launcher import launch
+
+    lines = ["a||+1", "\\N||\\N", "a||1||2", "a|| 1", "a||2147483648", "b||"]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{workdir}/in")
+    args = (f"{workdir}/in", f"{workdir}/out", f"{workdir}/bad")
+    assert launch(spark, "text_to_parquet", *args, "name string, n int", "||", "\\N").succeeded
+    assert sorted(map(tuple, spark.read.parquet(args[1]).collect()), key=str) == [("a", 1), (None, None)]
+    assert sorted(r[0] for r in spark.read.text(args[2]).collect()) == sorted(lines[2:])
+    assert not launch(spark, "text_to_parquet", *args, "name strin", "||", "\\N").succeeded
+    assert not launch(spark, "parquet_to_text", args[1], args[2], "name,other").succeeded
+    assert spark.read.parquet(args[1]).count() == 2 and spark.read.text(args[2]).count() == 4
+
+
+def test_bytes_are_exported_as_valid_text(spark, workdir):
+    from colflow.plans.convert import parquet_to_text
+
+    stored = ["漢字".encode()[:n] for n in range(7)] + [b"a\xffb", "é😀".encode()[:5]]
+    spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(stored)], "i int, b binary").write.parquet(f"{workdir}/in")
+    parquet_to_text(spark, f"{workdir}/in", f"{workdir}/out", ["i", "b"])
+    got = {r[0] for r in spark.read.text(f"{workdir}/out").collect()}
+    assert got == {f"{i},{b.decode('utf-8', 'replace')}" for i, b in enumerate(stored)}

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from colflow.plans import accounts, booklines, docs, events, payouts, summary
+from colflow.plans import accounts, booklines, docs, events, launcher, payouts, reconciliation, summary, usage
 from colflow.streaming import runs
 from tests.compare_util import assert_same, duckdb_tables
 
@@ -39,6 +39,14 @@ CASES = [
     (docs.run_scan_docs, docs.DOCS_SQL),
     (docs.run_links_flat, docs.LINKS_FLAT_SQL),
     (docs.run_name_languages_flat, docs.NAME_LANGUAGES_FLAT_SQL),
+    (docs.run_link_check, docs.LINK_CHECK_SQL),
+    (summary.run_payout_record_maps, summary.PAYOUT_RECORD_MAPS_SQL),
+    (usage.run_log_without_repeats, usage.LOG_WITHOUT_REPEATS_SQL),
+    (usage.run_device_sessions, usage.DEVICE_SESSIONS_SQL),
+    (usage.run_reading_time, usage.READING_TIME_SQL),
+    (reconciliation.run_payout_reconciliation, reconciliation.RECONCILIATION_SQL),
+    (launcher.run_launch_accounts_to_text, launcher.ACCOUNT_LINES_SQL),
+    (runs.run_stream_late_uploads, usage.LATE_UPLOADS_SQL),
     (runs.run_stream_events_to_day_table, events.EVENT_TABLE_SQL),
     (runs.run_stream_summary_to_text, summary.MONTH_LINES_SQL),
     (runs.run_stream_map_records, payouts.VALID_RECORDS_SQL),
