@@ -37,17 +37,22 @@ class _Vocabulary(dict):
         return 0
 
 
-def walk(words: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """The CGK embeddings of each row of ``words`` by each row of ``factors``, which has one per step."""
-    padded = np.pad(words, ((0, 0), (0, 1)), constant_values=-1)
-    at = np.zeros((len(words), len(factors)), np.int64)
-    out = np.zeros((*at.shape, factors.shape[1]), np.int64)
-    rows = np.arange(len(words))[:, None]
-    for step in range(factors.shape[1]):
-        out[:, :, step] = symbols = padded[rows, at]
-        moves = (symbols + 1).astype(np.uint64) * factors[:, step] >> np.uint64(63)
-        at = np.minimum(at + moves.astype(np.int64), words.shape[1])
-    return out
+def walk(words: np.ndarray, factors: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """What the CGK embedding by each row of ``factors``, one per step, shows at its ``places``, for each row of ``words``.
+
+    The rows of ``places`` go by their last place, descending: a walk ends there.
+    """
+    symbols = np.pad(words + 1, ((0, 0), (0, 1))).astype(np.uint64).reshape(-1)  # after the last word comes 0, where a walk stays
+    at = np.tile(np.arange(len(words)) * (words.shape[1] + 1), (len(factors), 1))
+    seen = np.zeros((*places.shape, len(words)), np.uint64)
+    last = places.max(axis=1)
+    for step in range(last[0] + 1):
+        at = at[: np.count_nonzero(last >= step)]
+        shown = symbols[at]
+        for repetition, place in np.argwhere(places == step):
+            seen[repetition, place] = shown[repetition]
+        at += (shown * factors[: len(at), step, None] >> np.uint64(63)).view(np.int64)
+    return seen
 
 
 def least_edits(item: np.ndarray, window: np.ndarray) -> int:
@@ -77,9 +82,10 @@ class PassageFinder:
         for bit, (size, own) in enumerate(self.by_size.items()):
             rows = np.array([numbers for _, numbers in own])
             self.sizes_of_pair[self._pairs(rows)] |= np.uint64(1 << bit % 64)
-            # Places in the first half of a walk do, and halve its cost.
-            factors = random.integers(0, 1 << 63, (REPETITIONS, size), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-            places = random.integers(0, size, (REPETITIONS, PLACES))
+            # A walk takes about two steps a word, so this many cover the whole item.
+            factors = random.integers(0, 1 << 63, (REPETITIONS, 2 * size), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            places = random.integers(0, 2 * size, (REPETITIONS, PLACES))
+            places = places[np.argsort(-places.max(axis=1))]
             keys = self._keys(rows, factors, places)
             order = np.argsort(keys, axis=None)
             self.plans[size] = bit % 64, factors, places, keys.reshape(-1)[order], order // REPETITIONS
@@ -87,12 +93,11 @@ class PassageFinder:
     @staticmethod
     def _keys(words: np.ndarray, factors: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For each row and repetition, a hash of what the walk shows at the sampled places."""
-        repetition = np.arange(len(factors))
-        seen = walk(words, factors)[:, repetition[:, None], places].astype(np.uint64)
-        keys = np.broadcast_to(repetition.astype(np.uint64), seen.shape[:2])
+        seen = walk(words, factors, places)
+        keys = np.arange(len(factors), dtype=np.uint64)[:, None]
         for place in range(places.shape[1]):
-            keys = (keys ^ keys >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + seen[:, :, place]
-        return keys
+            keys = (keys ^ keys >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + seen[:, place]
+        return keys.T
 
     @staticmethod
     def _pairs(words: np.ndarray) -> np.ndarray:
@@ -122,14 +127,16 @@ class PassageFinder:
                 if (at[least - 1 :] - at[: len(at) - least + 1]).min() > size - 2:
                     continue
             pairs = np.concatenate([[0], np.cumsum(sizes_of_pair >> np.uint64(bit) & np.uint64(1), dtype=np.int64)])
-            starts = np.arange(len(words) - size + edits + 1)
+            # The text may begin inside an item; unknown words then stand for the item's first ones.
+            starts = np.arange(-edits, len(words) - size + edits + 1)
             # An edit spoils one word and two pairs of neighbours; windows with fewer left can't be close enough.
-            ends = np.minimum(starts + size, len(words))
-            enough = pairs[np.maximum(ends - 1, 0)] - pairs[np.minimum(starts, len(pairs) - 1)] >= least
-            starts = starts[enough & (known[ends] - known[starts] >= size - edits)]
+            begins, ends = np.maximum(starts, 0), np.minimum(starts + size, len(words))
+            enough = pairs[np.maximum(ends - 1, 0)] - pairs[np.minimum(begins, len(pairs) - 1)] >= least
+            starts = starts[enough & (known[ends] - known[begins] >= size - edits)]
             if not len(starts):
                 continue
-            windows = np.append(words, np.full(size, -1))[starts[:, None] + np.arange(size)]
+            padded = np.concatenate([np.zeros(edits, np.int64), words, np.full(size, -1)])
+            windows = padded[starts[:, None] + np.arange(edits, edits + size)]
             own_words = [set(numbers.tolist()) for _, numbers in own]
             compared: dict[int, int] = {}  # the last place where each item was compared, which covers its surroundings
             keys = self._keys(windows, factors, places)
@@ -139,7 +146,7 @@ class PassageFinder:
                 agreed = {i for a, b in zip(first[row].tolist(), last[row].tolist()) if a < b for i in items[a:b].tolist()}
                 around = set(words[max(0, start - edits) : start + size + 2 * edits].tolist())
                 for i in agreed:
-                    if start <= compared.get(i, -1) or found.get(own[i][0], (1,))[0] == 0:
+                    if start <= compared.get(i, -size) or found.get(own[i][0], (1,))[0] == 0:
                         continue
                     if len(own_words[i] - around) > edits:  # each missing word takes an edit
                         continue
@@ -148,7 +155,7 @@ class PassageFinder:
                     changed = least_edits(own[i][1], words[low : start + size + 2 * edits])
                     if changed <= edits and (changed, start) < found.get(own[i][0], (size, 0)):
                         found[own[i][0]] = (changed, start)
-        return [(item, start, least) for item, (least, start) in sorted(found.items())]
+        return [(item, max(0, start), least) for item, (least, start) in sorted(found.items())]
 
 
 def find_benchmark_passages(

@@ -141,6 +141,19 @@ def test_benchmark_passages(spark):
     assert {(r["doc_id"], r["item_id"], r["edits"]) for r in find_benchmark_passages(docs, bench).collect()} == {(len(ODD), 3, 0), (len(ODD) + 1, 4, 0)}
 
 
+def test_benchmark_passages_without_their_beginning():
+    """Texts that begin inside an item, and items that lost words only in their first half."""
+    chance, words = random.Random(6), [f"w{i}" for i in range(3000)]
+    items = [chance.choices(words, k=k) for k in [15, 40, 100] * 20]
+    finder, found = PassageFinder([(i, " ".join(item)) for i, item in enumerate(items)]), Counter()
+    for i, item in enumerate(items):
+        edits, around = int(EDITS * len(item)), chance.choices(words, k=60)
+        gone = set(chance.sample(range(len(item) // 2), edits))
+        texts = {"begins inside": item[edits:] + around, "nothing else": item[edits:], "first half": around + [w for n, w in enumerate(item) if n not in gone] + around}
+        found.update(name for name, text in texts.items() if [h[:1] for h in finder.find(" ".join(text))] == [(i,)])
+    assert len(found) == 3 and min(found.values()) >= 0.95 * len(items)
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = [*ODD, *["the same text"] * 400, *[f"text {i} " * (i % 50 + 1) for i in range(2000)]]
     rows = assign_shards(frame(spark, texts), 5).toPandas()
