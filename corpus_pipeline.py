@@ -1,7 +1,7 @@
 """Clean a text corpus in five stages and encode what is kept.
 
 Each stage takes the session, the documents the stage before it kept, and the folder of tables, and returns
-documents with the same columns; the last adds their token ids. :func:`run` writes each stage's result as Parquet and
+documents with the same columns; the last adds their token ids and the text decoded from them. :func:`run` writes each stage's result as Parquet and
 reads it again, so a lost executor never repeats an earlier stage.
 """
 
@@ -51,9 +51,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return _without(docs, find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark")))
 
 
-def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids of each text."""
-    return encode_pieces(docs, decode=False)
+def encode_and_decode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Add the token ids of each text, and the text that they decode to."""
+    return encode_pieces(docs)
 
 
 STAGES = [
@@ -61,7 +61,7 @@ STAGES = [
     ("line dedup", drop_repeated_lines),
     ("n-gram Jaccard join", drop_near_copies),
     ("benchmark decontamination", drop_contaminated),
-    ("SentencePiece encoding", encode),
+    ("SentencePiece encoding and decoding", encode_and_decode),
 ]
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from colflow.llm import jobs
 from colflow.llm.chat import conversation_digests, format_conversations, read_turns
 from colflow.llm.components import connected_components
@@ -55,6 +56,15 @@ def test_pieces_match_the_library(spark, odd):
         assert row["decoded_text"] == library.decode(row["piece_ids"]) and row["score"] == "own"
 
 
+def test_corpus_pipeline_decodes_its_token_ids(spark, odd):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    rows = last_stage(spark, odd, "").collect()
+    assert len(rows) == len(ODD) and all(r["decoded_text"] == library.decode(r["piece_ids"]) for r in rows)
+
+
 def test_words_are_encoded_as_in_their_text():
     """Made-up texts of characters where cutting and lower-casing could go wrong."""
     tokenizer, random = word_tokenizer(tokenizer_file("word_bpe_49k.json")), np.random.default_rng(1)
