@@ -14,7 +14,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,6 +117,15 @@ def link_texts(grams: list[np.ndarray], left: np.ndarray, right: np.ndarray, wei
     return links, first
 
 
+def in_parts(members: DataFrame) -> DataFrame:
+    """Add ``part`` and ``last_part``: clusters of more than PART_NGRAMS n-grams are dealt into parts by a hash of the id."""
+    total = F.sum(F.greatest("n_grams", F.lit(LEAST_NGRAMS)))
+    large = members.groupBy("component").agg(F.floor(total / PART_NGRAMS).cast("int").alias("last_part")).where("last_part > 0")
+    last = F.coalesce("last_part", F.lit(0))
+    dealt = members.join(F.broadcast(large), "component", "left")  # a row for each large cluster only
+    return dealt.withColumns({"part": F.pmod(F.xxhash64("id"), last + 1).cast("int"), "last_part": last})
+
+
 def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id, n_links``: each document's group and how many others are similar to it.
 
@@ -153,11 +162,7 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
 
     # Divide clusters into parts of a bounded size, and give each member to every pair of parts it is in.
     members = clusters.join(firsts.drop("bands"), F.col("id") == F.col("first_id"))
-    upto = Window.partitionBy("component").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    part = F.floor(F.sum(F.greatest("n_grams", F.lit(LEAST_NGRAMS))).over(upto) / PART_NGRAMS).cast("int")
-    members = members.select("component", "id", "copies", part.alias("part"))
-    parts = members.groupBy("component").agg(F.max("part").alias("last_part"))
-    members = members.join(parts, "component").join(source, F.col("id") == F.col("doc_id"))
+    members = in_parts(members).join(source, F.col("id") == F.col("doc_id"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), "last_part")))
     members = members.select("component", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "id", "copies", "text")
 

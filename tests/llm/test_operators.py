@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from colflow.llm import jobs
+from colflow.llm import jobs, similarity_join
 from colflow.llm.chat import conversation_digests, format_conversations, read_turns
 from colflow.llm.components import connected_components
 from colflow.llm.decontamination import EDITS, PassageFinder, find_benchmark_passages
@@ -122,6 +122,26 @@ def test_similar_documents_match_brute_force(spark):
         assert (row["n_links"], row["class_id"]) == (len(links[row["doc_id"]]), min(reached))
 
 
+def test_large_clusters_are_dealt_into_parts_without_ordering_them(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "PART_NGRAMS", 1 << 14)
+    members = spark.range(2000).selectExpr("id", "if(id < 1600, 0, id) as component", "100L as n_grams")
+    dealt = similarity_join.in_parts(members)
+    assert "Window" not in dealt._jdf.queryExecution().executedPlan().toString()
+    rows = dealt.collect()
+    sizes = Counter(r["part"] for r in rows if r["component"] == 0)
+    assert len(rows) == 2000 and sorted(sizes) == list(range(51)) and max(sizes.values()) < 64
+    assert {r["last_part"] for r in rows if r["component"] == 0} == {50}
+    assert {(r["part"], r["last_part"]) for r in rows if r["component"]} == {(0, 0)}
+
+
+def test_similar_documents_of_divided_clusters(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "PART_NGRAMS", 1 << 11)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*words[:i], "new", *words[i + 1 :]]) for i in range(0, 60, 3)] + [" ".join(words)]
+    links = brute_force_links(texts)
+    assert {r["doc_id"]: (r["n_links"], r["class_id"]) for r in join_similar(frame(spark, texts)).collect()} == {i: (len(x), 0) for i, x in enumerate(links)}
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     agreements = np.random.default_rng(2).binomial(30, 0.8, 100_000)
     assert (agreements >= least_agreements(0.8, 30)).mean() > 0.9999 and least_agreements(0.8, 30) > 5
