@@ -37,7 +37,8 @@ class CuckooFilter:
     """A set of 16-byte keys kept as 16-bit marks in buckets of four; may report keys it doesn't hold.
 
     A key has two possible buckets. A full pair makes room by moving a mark to its other bucket;
-    if that goes on for too long, a table of twice the size is added.
+    if that goes on for too long, a table of twice the size is added. Only with one table is removal exact: equal
+    marks that share a bucket then share both, so it doesn't matter whose is cleared.
     """
 
     def __init__(self, tables: list[bytes] | None = None, room: int = 64) -> None:
@@ -129,16 +130,25 @@ def _shard(key: str, shards: int):
 
 
 def _change_filters(filters: DataFrame | None, changes: DataFrame, shards: int) -> DataFrame:
-    """Add the keys with ``step`` 1 to their shard's filter, and take out those with -1."""
+    """Take the keys with ``step`` -1 out of their shard's filter, then add those with 1.
+
+    A new filter has one table. One from ``filters`` that outgrows its table comes back with several.
+    """
     rows = changes.select(_shard("key", shards).alias("shard"), "key", "step", F.lit(None).cast("array<binary>").alias("tables"))
     if filters is not None:
         rows = rows.unionByName(filters.select("shard", F.lit(None).cast("binary").alias("key"), F.lit(0).alias("step"), "tables"))
 
     def change(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         old = [t for t in table.column("tables").to_pylist() if t is not None]
-        filter_ = CuckooFilter(old[0] if old else None, room=table.num_rows)
-        for k, step in sorted((k, s) for k, s in zip(table.column("key").to_pylist(), table.column("step").to_pylist()) if k):
-            filter_.add(k) if step > 0 else filter_.remove(k)
+        steps = sorted((s, k) for k, s in zip(table.column("key").to_pylist(), table.column("step").to_pylist()) if k)
+        room = table.num_rows
+        while True:
+            filter_ = CuckooFilter(old[0] if old else None, room)
+            for step, k in steps:
+                filter_.add(k) if step > 0 else filter_.remove(k)
+            if (old and old[0]) or len(filter_.tables) < 2:
+                break
+            room *= 2
         return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "tables": pa.array([filter_.to_bytes()], pa.list_(pa.binary()))})
 
     return rows.groupBy("shard").applyInArrow(change, "shard int, tables array<binary>")
@@ -161,6 +171,11 @@ def _changed(index: LineIndex, references: DataFrame, changed: DataFrame) -> Lin
     many = lambda n: (F.coalesce(n, F.lit(0)) >= index.min_docs).cast("int")
     steps = old.join(new, "key", "full").select("key", (many("new") - many("old")).alias("step")).where("step != 0")
     filters = _change_filters(index.filters, steps, index.shards).checkpoint()
+    outgrown = [r["shard"] for r in filters.where(F.size("tables") > 1).select("shard").collect()]
+    if outgrown:
+        shared = references.where(_shard("key", index.shards).isin(outgrown)).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= index.min_docs)
+        rebuilt = _change_filters(None, shared.select("key", F.lit(1).alias("step")), index.shards)
+        filters = filters.where(~F.col("shard").isin(outgrown)).unionByName(rebuilt).checkpoint()
     return LineIndex(references, filters, index.shards, index.min_docs, index.min_chars)
 
 

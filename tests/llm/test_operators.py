@@ -305,6 +305,16 @@ def test_line_dedup_is_reversible(spark):
     assert strip(held(back)) == strip(before)
 
 
+def test_line_filters_that_outgrow_their_table_are_rebuilt(spark):
+    """With one table a shard, a removal can't clear another key's mark."""
+    docs = lambda ids, lines: spark.createDataFrame([(i, "\n".join(f"line {n} that is long enough" for n in lines)) for i in ids], "doc_id bigint, text string")
+    index = index_lines(docs((0, 1), range(20)), min_docs=2, min_chars=20, shards=2)
+    grown = add_documents(index, docs((2, 3), range(20, 1500)))
+    assert [len(r["tables"]) for r in grown.filters.collect()] == [1, 1]
+    back = remove_documents(grown, spark.createDataFrame([(2,)], "doc_id bigint"))
+    assert sum(np.count_nonzero(np.frombuffer(t, np.uint16)) for r in back.filters.collect() for t in r["tables"]) == 20
+
+
 def test_cuckoo_filter_grows_and_forgets():
     keys = [hashlib.md5(bytes([i % 256, i // 256])).digest() for i in range(5000)]
     filter_ = CuckooFilter(room=16)
