@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from colflow.llm.decontamination import find_benchmark_passages
 from colflow.llm.language import learn_languages, predict_language, sample_labelled
 from colflow.llm.line_dedup import drop_shared_lines, index_lines
+from colflow.llm.mixing import mix_sources
 from colflow.llm.pieces import encode_pieces
 from colflow.llm.quality import classify_quality
 from colflow.llm.shards import assign_shards
@@ -76,3 +77,9 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     kept = drop_shared_lines(docs, index_lines(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix all documents so that their sources weigh 5, 2 and 1 in turn; returns how many words of each are taken."""
+    mix = mix_sources(read_table(spark, tables_dir, "documents"), lambda sources: [(5, 2, 1)[i % 3] for i in range(len(sources))])
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
