@@ -35,7 +35,8 @@ from colflow.schemas import EVENT_COLUMNS, EVENT_MAP_FIELD
 from colflow.session import fresh_dir
 from colflow.sinks.parquet import DEFAULT_LAYOUT, MIB, PLAIN_LAYOUT, ParquetLayout, write_parquet
 from colflow.sinks.text import write_delimited
-from colflow.sources.parquet import parquet_file_stats
+from colflow.sinks.versions import current_output, replace_output
+from colflow.sources.parquet import parquet_file_stats, partition_value
 
 # Parameter keys the SDK documents, used to flag unexpected keys in an audit.
 DECLARED_PARAM_KEYS = [
@@ -97,6 +98,16 @@ def compact_files(
     return n
 
 
+def compact_current(spark: SparkSession, table: str, target_file_bytes: int = 128 * MIB, layout: ParquetLayout = PLAIN_LAYOUT) -> int:
+    """Compact a table kept by :func:`colflow.sinks.versions.replace_output` in place.
+
+    Readers see the small files until all large ones are complete. Returns the number of files written.
+    """
+    source, files = current_output(spark, table), []
+    replace_output(spark, table, lambda folder: files.append(compact_files(spark, source, folder, target_file_bytes, layout)))
+    return files[0]
+
+
 def compact_partitioned(
     spark: SparkSession,
     source: str,
@@ -115,10 +126,7 @@ def compact_partitioned(
     ``<partition_col>, files`` as planned.
     """
     measure = "data_bytes" if layout.compression in ("none", "uncompressed") else "stored_bytes"
-    # Folder names escape some characters, and name a null value in their own way.
-    folder = F.regexp_extract("path", f"/{partition_col}=([^/]+)/", 1)
-    value = F.when(folder != "__HIVE_DEFAULT_PARTITION__", F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))))
-    sizes = parquet_file_stats(spark, source).withColumn(partition_col, value).groupBy(partition_col).agg(
+    sizes = parquet_file_stats(spark, source).withColumn(partition_col, partition_value(F.col("path"), partition_col)).groupBy(partition_col).agg(
         F.greatest(F.lit(1), F.ceil(F.sum(measure) / F.lit(target_file_bytes))).cast("int").alias("files")
     )
     earlier = Window.orderBy(partition_col).rowsBetween(Window.unboundedPreceding, -1)  # a row per partition value
@@ -227,7 +235,7 @@ def run_events_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_events_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "events-text")
     events_text_export(_events(spark, tables_dir), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
 
 
 def run_param_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and scratch output.
 
     Reads ``spark.checkpoint.dir`` from the session. When it is unset and the session runs in local
-    mode, a private temporary folder is created, registered as the checkpoint folder and returned; on
+    mode, the context's checkpoint folder is used, or a private temporary folder that becomes it; on
     a cluster an unset value is an error, since a machine-local folder would not survive executors.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
@@ -30,10 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; name a shared folder for scratch and checkpoint output"
         )
-    root = tempfile.mkdtemp(prefix="colflow-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    sc.setCheckpointDir(root)
-    return root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="colflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

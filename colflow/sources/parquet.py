@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,33 +34,50 @@ def scan_parquet_partition(spark: SparkSession, root: str, **partition: str) ->
 
 
 def scan_parquet_with_schema(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read under a requested schema: columns bind by exact name, in the requested order.
+    """Read under a requested schema: in each file, columns bind by exact name, in the requested order.
 
     A requested column absent from a file reads as null for that file's rows; columns not requested
-    are never read. ``df.columns`` reports the requested names, also when there are no rows. Spark
-    matches Parquet names case-insensitively unless ``spark.sql.caseSensitive`` is set; a requested
-    name that the files hold only in another case is therefore read as null here, as exact binding
-    requires (the stored names come from the merged file footers).
+    are never read. ``df.columns`` reports the requested names, also when there are no rows. A session's
+    Parquet reads match names in any case unless ``spark.sql.caseSensitive`` is set, and fail on a file that
+    holds two spellings. So the scan is planned in a session of its own that has it set, and
+    handed over as a view. :func:`case_variants` names the files where only the case differs.
     """
-    st = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
-    df = spark.read.schema(st).parquet(path)
-    if spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true":
-        return df
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    view = f"exact_names_{uuid.uuid4().hex}"
+    exact.read.schema(schema).parquet(path).createGlobalTempView(view)
     try:
-        merged = spark.read.option("mergeSchema", "true").option("ignoreCorruptFiles", "true").parquet(path)
-    except AnalysisException:  # no Parquet file to take names from: nothing can bind wrongly
-        return df
-    stored = set(merged.schema.fieldNames())
-    folded = {n.lower() for n in stored}
-    other_case = {f.name for f in st.fields if f.name not in stored and f.name.lower() in folded}
-    if not other_case:
-        return df
-    return df.select(
-        *[
-            F.lit(None).cast(f.dataType).alias(f.name) if f.name in other_case else F.col(f"`{f.name}`")
-            for f in st.fields
-        ]
-    )
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase', 'global_temp')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def case_variants(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """``path, requested, stored``: columns that a file holds in another case than requested, and not as requested too.
+
+    Reads only footers, in tasks. Unreadable files have no row.
+    """
+    names = schema.names if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).columns
+    open_fs = file_opener()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        for pdf in batches:
+            found = []
+            for p in pdf["path"]:
+                filesystem, inner = open_fs(p)
+                try:
+                    with filesystem.open_input_file(inner) as f:
+                        stored = pq.ParquetFile(f).schema_arrow.names
+                except (OSError, pa.ArrowException):
+                    continue
+                found += [(p, n, s) for n in names if n not in stored for s in stored if s.lower() == n.lower()]
+            yield pd.DataFrame(found, columns=["path", "requested", "stored"])
+
+    return list_files(spark, path).mapInPandas(run, "path string, requested string, stored string")
 
 
 def column_report(df: DataFrame) -> str:
@@ -95,7 +112,19 @@ def scan_parquet_tolerant(spark: SparkSession, path: str, schema: T.StructType)
     return spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path)
 
 
-def _file_opener():
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` of every Parquet file below ``path``; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return files.load(path).select("path")
+
+
+def partition_value(path: Column, name: str) -> Column:
+    """The value that a file's ``<name>=<value>`` folder stands for; folder names escape some characters and nulls."""
+    folder = F.regexp_extract(path, f"/{name}=([^/]+)/", 1)
+    return F.when(folder != "__HIVE_DEFAULT_PARTITION__", F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))))
+
+
+def file_opener():
     """A function, self-contained for workers, from a listed path to its file system and the file's path there."""
 
     def open_fs(path: str):
@@ -112,7 +141,7 @@ def _file_opener():
 
 def _footer_check():
     """pandas batch function: check each listed file's Parquet magic bytes."""
-    open_fs = _file_opener()
+    open_fs = file_opener()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pandas as pd
@@ -147,14 +176,7 @@ def unreadable_parquet_files(spark: SparkSession, path: str) -> DataFrame:
     Files are listed by Spark without reading their content; each task then reads only the first and
     last four bytes of its files.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(path)
-        .select("path")
-    )
-    return listing.mapInPandas(_footer_check(), "path string, problem string")
+    return list_files(spark, path).mapInPandas(_footer_check(), "path string, problem string")
 
 
 def tolerant_read_losses(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -177,8 +199,7 @@ def tolerant_read_losses(spark: SparkSession, path: str, schema: T.StructType |
                     rows.append(None)
             yield pdf.assign(stored_rows=pd.array(rows, "Int64"))
 
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    stored = listing.load(path).select("path").mapInPandas(footer_rows, "path string, stored_rows bigint")
+    stored = list_files(spark, path).mapInPandas(footer_rows, "path string, stored_rows bigint")
     rows = scan_parquet_tolerant(spark, path, schema)
     values = F.xxhash64(*[F.to_json(F.struct(F.col(f"`{c}`"))) for c in rows.columns])
     read = rows.select(F.url_decode(F.col("_metadata.file_path")).alias("file"), values.alias("v")).groupBy("file").agg(F.count("v").alias("n"), F.bit_xor("v").alias("checksum"))
@@ -189,7 +210,7 @@ def tolerant_read_losses(spark: SparkSession, path: str, schema: T.StructType |
 
 def _footer_sizes():
     """pandas batch function: uncompressed data bytes and rows from each file's footer."""
-    open_fs = _file_opener()
+    open_fs = file_opener()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pandas as pd
@@ -215,11 +236,4 @@ def parquet_file_stats(spark: SparkSession, path: str) -> DataFrame:
 
     Files are listed by Spark without reading content, and each task reads only its files' footers.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(path)
-        .select("path")
-    )
-    return listing.mapInPandas(_footer_sizes(), "path string, data_bytes bigint, stored_bytes bigint, rows bigint")
+    return list_files(spark, path).mapInPandas(_footer_sizes(), "path string, data_bytes bigint, stored_bytes bigint, rows bigint")
