@@ -7,7 +7,6 @@ restarted with the same checkpoint folder resumes after the last committed batch
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from colflow.operators.lines import parse_key_value_lines
 from colflow.operators.maps import explode_map_entries
 from colflow.operators.records import map_record_reason, map_to_columns
-from colflow.operators.sorting import group_sorted_values
 from colflow.plans.summary import summary_line
 from colflow.schemas import EVENT_COLUMNS, EVENT_MAP_FIELD, PAYOUT_RECORD_FIELDS
 
@@ -121,113 +119,6 @@ def read_batches(spark, root: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(root).select(*columns)
 
 
-# ---------------------------------------------------------------------------------------------
-# Sorted-values table kept current by merging batches
-#
-# Layout: ``<table>/data/batch=<n>/bucket=<b>/`` holds every key of hash bucket ``b`` as of batch
-# ``n``; ``<table>/log`` lists ``(batch, bucket)`` pairs once their folders are complete. The current
-# table is, per bucket, the folder of the latest logged batch. A batch rewrites only the buckets its
-# keys fall in, so its cost follows the buckets it touches rather than the whole table.
-
-DATA = "data"
-LOG = "log"
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(key: str, num_buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(num_buckets)).cast("int")
-
-
-def _bucket_folder(table: str, batch: int, bucket: int) -> str:
-    return f"{table.rstrip('/')}/{DATA}/batch={batch}/bucket={bucket}"
-
-
-def _keep_bucket_count(spark, table: str, num_buckets: int) -> None:
-    """Store the bucket count with a new table; refuse another count for an existing one.
-
-    Keys would fall in other buckets than those that hold them, and be lost.
-    """
-    path = f"{table.rstrip('/')}/layout"
-    try:
-        stored = spark.read.schema("num_buckets int").parquet(path).first()
-    except AnalysisException:  # a new table
-        stored = None
-    if stored is None:
-        spark.createDataFrame([(num_buckets,)], "num_buckets int").coalesce(1).write.mode("append").parquet(path)
-    elif stored["num_buckets"] != num_buckets:
-        raise ValueError(f"{table} has {stored['num_buckets']} buckets and can't be continued with {num_buckets}")
-
-
-def _latest_buckets(spark, table: str, before: int | None = None) -> list[tuple[int, int]]:
-    """``(bucket, batch)`` of the latest logged folder of each bucket (at most one row per bucket)."""
-    try:
-        log = spark.read.parquet(f"{table.rstrip('/')}/{LOG}")
-    except AnalysisException:  # no log folder yet: nothing has been written
-        return []
-    if before is not None:
-        log = log.where(F.col("batch") < before)
-    return [(r["bucket"], r["latest"]) for r in log.groupBy("bucket").agg(F.max("batch").alias("latest")).collect()]
-
-
-def _read_buckets(spark, table: str, latest: list[tuple[int, int]]) -> DataFrame:
-    if not latest:
-        return spark.createDataFrame([], "key string, values array<int>")
-    paths = [_bucket_folder(table, batch, bucket) for bucket, batch in latest]
-    return spark.read.schema("key string, values array<int>").parquet(*paths)
-
-
-def read_sorted_values_table(spark, table: str) -> DataFrame:
-    """The current ``key, values`` table, or an empty one before the first batch."""
-    return _read_buckets(spark, table, _latest_buckets(spark, table))
-
-
-def merge_sorted_values(current: DataFrame, batch_values: DataFrame) -> DataFrame:
-    """Upsert per key: keys only in the batch are inserted, others get the merged ascending list."""
-    joined = current.alias("c").join(batch_values.alias("b"), F.col("c.key") == F.col("b.key"), "full_outer")
-    empty = F.array().cast("array<int>")
-    merged = F.array_sort(F.concat(F.coalesce(F.col("c.values"), empty), F.coalesce(F.col("b.values"), empty)))
-    return joined.select(F.coalesce(F.col("c.key"), F.col("b.key")).alias("key"), merged.alias("values"))
-
-
-def start_sorted_values_merge(
-    lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, num_buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
-    """Keep ``table`` (one row per key, values ascending) current as ``key,int`` lines arrive.
-
-    Batch ``n`` merges its own sorted values into the buckets its keys fall in, writes those buckets
-    as ``batch=n`` folders, then logs them. A replayed batch rebuilds the same folders from the
-    buckets logged before it, so each line counts once. Invalid lines are left out. A table keeps
-    the bucket count it began with.
-    """
-    _keep_bucket_count(lines.sparkSession, table, num_buckets)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_key_value_lines(batch).where(F.col("reason").isNull()).select("key", "value")
-        batch_values = group_sorted_values(parsed, ["key"], "value").withColumn("bucket", _bucket("key", num_buckets))
-        batch_values = batch_values.persist()
-        try:
-            touched = sorted(r["bucket"] for r in batch_values.select("bucket").distinct().collect())
-            if not touched:
-                return
-            earlier = [(b, n) for b, n in _latest_buckets(spark, table, before=batch_id) if b in set(touched)]
-            merged = merge_sorted_values(_read_buckets(spark, table, earlier), batch_values.select("key", "values"))
-            out = merged.withColumn("bucket", _bucket("key", num_buckets))
-            out.write.mode("overwrite").partitionBy("bucket").parquet(f"{table.rstrip('/')}/{DATA}/batch={batch_id}")
-            spark.createDataFrame([(batch_id, b) for b in touched], "batch bigint, bucket int").write.mode(
-                "append"
-            ).parquet(f"{table.rstrip('/')}/{LOG}")
-        finally:
-            batch_values.unpersist()
-
-    return (
-        lines.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
-
-
 def start_counts(counts: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Write the full, current counts of an aggregated stream to a folder ``batch=<n>`` after each batch.
 

@@ -9,7 +9,6 @@ from colflow.plans.booklines import sorted_output_with_pos
 from colflow.sinks.guard import OverwriteOwnInputError, qualified, refuse_overwrite_of_input, target_contains
 from colflow.sources.parquet import tolerant_read_losses
 from colflow.sources.text import scan_text_lines
-from colflow.streaming.jobs import _keep_bucket_count
 
 
 def test_guard_sees_cached_relative_and_spaced_inputs(spark, workdir):
@@ -62,10 +61,3 @@ def test_tolerant_read_names_files_that_lose_rows(spark, workdir):
     assert [(os.path.basename(r["path"]), r["stored_rows"]) for r in losses] == [("broken.parquet", None)]
     losses = tolerant_read_losses(spark, f"{workdir}/t/b", "id bigint").collect()
     assert [(r["stored_rows"], r["read_rows"]) for r in losses] == [(50, 0)]
-
-
-def test_bucket_count_of_a_table_is_kept(spark, workdir):
-    _keep_bucket_count(spark, workdir, 8)
-    _keep_bucket_count(spark, workdir, 8)
-    with pytest.raises(ValueError, match="8 buckets"):
-        _keep_bucket_count(spark, workdir, 64)

@@ -2,12 +2,11 @@
 
 import os
 
-from colflow.streaming.jobs import (
-    read_batches,
-    read_sorted_values_table,
-    start_lines_to_pairs,
-    start_sorted_values_merge,
-)
+import pytest
+
+from colflow.streaming import merge_table
+from colflow.streaming.jobs import read_batches, start_lines_to_pairs
+from colflow.streaming.merge_table import ValueCounts, read_sorted_values_table, retired_runs, start_sorted_values_merge
 from colflow.streaming.sources import stream_text_lines
 
 FILES = [["a,1", "b,2", "bad"], ["a,-3", "", "b,2"], ["c,7", "a,1", "x,9999999999"]]
@@ -58,6 +57,42 @@ def test_sorted_values_merge_across_restarts(spark, workdir):
     assert got == {"a": [-3, 1, 1], "b": [2, 2], "c": [7]}
 
 
+def test_sorted_values_survive_a_stop_before_the_record(spark, workdir, monkeypatch):
+    incoming, table, ck = (os.path.join(workdir, d) for d in ("in", "table", "ck"))
+    os.makedirs(incoming)
+    _arrive(incoming, 0)
+    start_sorted_values_merge(stream_text_lines(spark, incoming, 1), table, ck).awaitTermination()
+
+    def stopped(*_):
+        raise RuntimeError("stopped between write and record")
+
+    _arrive(incoming, 1)
+    with monkeypatch.context() as m:
+        m.setattr(merge_table, "append_record", stopped)
+        with pytest.raises(Exception, match="stopped between"):
+            start_sorted_values_merge(stream_text_lines(spark, incoming, 1), table, ck).awaitTermination()
+    got = {r.key: r["values"] for r in read_sorted_values_table(spark, table).collect()}
+    assert got == _expected_values(FILES[:1])
+    start_sorted_values_merge(stream_text_lines(spark, incoming, 1), table, ck).awaitTermination()
+    got = {r.key: r["values"] for r in read_sorted_values_table(spark, table).collect()}
+    assert got == _expected_values(FILES[:2])
+
+
+def test_a_batch_writes_its_own_rows_and_runs_merge_by_level(spark, workdir, monkeypatch):
+    monkeypatch.setattr(merge_table, "MERGED_AT", 3)
+    assert read_sorted_values_table(spark, workdir).count() == 0
+    counts, written = ValueCounts(spark, workdir), []
+    monkeypatch.setattr(counts, "_write_run", lambda pairs, write=counts._write_run: written.append(pairs.count()) or write(pairs))
+    for batch in range(9):
+        counts.add(spark.createDataFrame([("hot", batch % 2), ("hot", 7), ("hot", 7), (f"k{batch}", 1)], "key string, value int"), batch)
+        counts.add(spark.createDataFrame([("replayed", 1)], "key string, value int"), batch)
+    assert written == [3, 3, 3, 6, 3, 3, 3, 6, 3, 3, 3, 6, 12]  # a run per batch, one per three, one per nine
+    assert [level for level, _ in counts.runs] == [2]
+    got = {r.key: r["values"] for r in read_sorted_values_table(spark, workdir).collect()}
+    assert got == {"hot": [0] * 5 + [1] * 4 + [7] * 18} | {f"k{b}": [1] for b in range(9)}
+    assert retired_runs(spark, workdir).count() == 12
+
+
 def test_event_table_stream_exactly_once(spark, workdir):
     from colflow.schemas import EVENT_TABLE_SCHEMA
     from colflow.streaming.jobs import start_events_to_day_table
