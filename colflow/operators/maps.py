@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -123,3 +123,14 @@ def append_map_entry(df: DataFrame, m: str, key: str, value: str | Column) -> Da
     )
     out = guarded.mapInArrow(_append_entry(m, key, vname), guarded.schema)
     return out.drop(vname)
+
+
+def top_map_values(df: DataFrame, m: str, most: int = 10) -> DataFrame:
+    """``key, rank, value, entries``: the most frequent values of each map key, equal ones in byte order.
+
+    Every entry with a value counts. Counts are exact. They are formed per key and value, so a key with millions of values
+    spreads over all tasks, and each task passes on only its ``most`` best values of a key.
+    """
+    counted = df.select(F.explode(m).alias("key", "value")).where("value is not null").groupBy("key", "value").agg(F.count(F.lit(1)).alias("entries"))
+    best = Window.partitionBy("key").orderBy(F.desc("entries"), "value")
+    return counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select("key", "rank", "value", "entries")

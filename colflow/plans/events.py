@@ -22,6 +22,7 @@ from colflow.operators.maps import (
     explode_map_entries,
     key_usage,
     map_values_to_columns,
+    top_map_values,
 )
 from colflow.operators.sorting import (
     group_sorted_value_chunks,
@@ -178,6 +179,11 @@ def param_key_audit(events: DataFrame, declared: Sequence[str] = DECLARED_PARAM_
     return key_usage(events, EVENT_MAP_FIELD, declared)
 
 
+def top_param_values(events: DataFrame, most: int = 10) -> DataFrame:
+    """``key, rank, value, entries``: the most frequent values of every parameter over all events."""
+    return top_map_values(events, EVENT_MAP_FIELD, most)
+
+
 def device_timeline_job(events: DataFrame, output: str, num_files: int | None = None) -> None:
     """Write each device's events into one file, contiguous and ordered by receipt time, with ``pos``.
 
@@ -254,6 +260,10 @@ def run_params_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return params_to_columns(_events(spark, tables_dir))
 
 
+def run_top_param_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_param_values(_events(spark, tables_dir))
+
+
 def run_param_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return param_key_audit(_events(spark, tables_dir))
 
@@ -336,3 +346,10 @@ GROUP BY phone_udid, chunk
 """
 
 EVENT_TABLE_SQL = f"SELECT {', '.join(EVENT_COLUMNS)}, ds FROM app_events"
+
+TOP_PARAM_VALUES_SQL = """
+WITH entries AS (SELECT unnest(map_entries(event_paralist)) AS e FROM app_events),
+counted AS (SELECT e.key AS key, e.value AS value, count(*) AS entries FROM entries WHERE e.value IS NOT NULL GROUP BY 1, 2)
+SELECT key, CAST(row_number() OVER (PARTITION BY key ORDER BY entries DESC, value) AS INTEGER) AS rank, value, entries
+FROM counted QUALIFY rank <= 10
+"""

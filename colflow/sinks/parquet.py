@@ -24,6 +24,8 @@ class ParquetLayout:
     page_bytes: int | None = None
     dictionary_page_bytes: int | None = None
     dictionary: bool | None = None
+    #: Columns with a Bloom filter per row group, sized by the number of their distinct values.
+    bloom_filters: tuple[str, ...] = ()
 
     def options(self) -> dict[str, str]:
         opts = {"compression": self.compression}
@@ -35,6 +37,10 @@ class ParquetLayout:
             opts["parquet.dictionary.page.size"] = str(self.dictionary_page_bytes)
         if self.dictionary is not None:
             opts["parquet.enable.dictionary"] = str(self.dictionary).lower()
+        for column in self.bloom_filters:
+            opts[f"parquet.bloom.filter.enabled#{column}"] = "true"
+        if self.bloom_filters:
+            opts["parquet.bloom.filter.adaptive.enabled"] = "true"
         return opts
 
 

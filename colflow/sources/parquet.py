@@ -237,3 +237,35 @@ def parquet_file_stats(spark: SparkSession, path: str) -> DataFrame:
     Files are listed by Spark without reading content, and each task reads only its files' footers.
     """
     return list_files(spark, path).mapInPandas(_footer_sizes(), "path string, data_bytes bigint, stored_bytes bigint, rows bigint")
+
+
+def rows_that_may_match(spark: SparkSession, path: str, column: str, value: str) -> DataFrame:
+    """``path, rows_stored, rows_read``: rows of each file, and of its row groups that may hold ``value`` in a text column.
+
+    Judged by the least and greatest values in the footers, as a scan that filters by the column does. Page indexes and
+    Bloom filters let a scan skip more than this.
+    """
+    open_fs, wanted = file_opener(), value.encode()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+        import pyarrow.parquet as pq
+
+        def may_hold(group) -> bool:
+            chunk = next((c for c in map(group.column, range(group.num_columns)) if c.path_in_schema == column), None)
+            if chunk is None or chunk.statistics is None or not chunk.statistics.has_min_max:
+                return chunk is not None and (chunk.statistics is None or chunk.statistics.null_count != group.num_rows)
+            return chunk.statistics.min.encode() <= wanted <= chunk.statistics.max.encode()
+
+        for pdf in batches:
+            stored, read = [], []
+            for p in pdf["path"]:
+                filesystem, inner = open_fs(p)
+                with filesystem.open_input_file(inner) as f:
+                    footer = pq.ParquetFile(f).metadata
+                groups = [footer.row_group(i) for i in range(footer.num_row_groups)]
+                stored.append(footer.num_rows)
+                read.append(sum(g.num_rows for g in groups if may_hold(g)))
+            yield pd.DataFrame({"path": pdf["path"], "rows_stored": stored, "rows_read": read})
+
+    return list_files(spark, path).mapInPandas(run, "path string, rows_stored bigint, rows_read bigint")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from colflow.plans import accounts, booklines, docs, events, launcher, payouts, reconciliation, summary, usage
+from colflow.plans import accounts, booklines, device_history, docs, events, launcher, payouts, reconciliation, summary, usage
 from colflow.streaming import runs
 from tests.compare_util import assert_same, duckdb_tables
 
@@ -32,6 +32,8 @@ CASES = [
     (events.run_param_counts, events.PARAM_COUNTS_SQL),
     (events.run_params_to_columns, events.PARAMS_TO_COLUMNS_SQL),
     (events.run_param_key_audit, events.PARAM_KEY_AUDIT_SQL),
+    (events.run_top_param_values, events.TOP_PARAM_VALUES_SQL),
+    (device_history.run_device_history, device_history.LAST_DEVICE_SQL),
     (events.run_device_times, events.DEVICE_TIMES_SQL),
     (events.run_device_timeline, events.DEVICE_EVENT_ORDER_SQL),
     (events.run_device_event_order, events.DEVICE_EVENT_ORDER_SQL),
