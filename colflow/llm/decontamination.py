@@ -26,7 +26,9 @@ EDITS = 0.2
 REPETITIONS, PLACES = 32, 2
 #: Items compared in one pass over the documents.
 ITEMS_PER_PASS = 20_000
-_WORDS = re.compile(r"\w+")
+#: Characters of a text read at a time, its words searched at a time, and windows hashed at a time: bounds on memory.
+_CHARACTERS, _SEGMENT, _WINDOWS = 1 << 20, 1 << 16, 1 << 13
+_WORDS, _NO_WORD = re.compile(r"\w+"), re.compile(r"\W")
 _GRAM_BITS = 22
 
 
@@ -105,11 +107,37 @@ class PassageFinder:
         mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xD6E8FEB86659FD93)
         return (mixed >> np.uint64(64 - _GRAM_BITS)).astype(np.int64)
 
+    def _numbers(self, text: str) -> np.ndarray:
+        """The numbers of the words of a text."""
+        text, start, parts = text.lower(), 0, [np.zeros(0, np.int64)]
+        while start < len(text):
+            gap = _NO_WORD.search(text, start + _CHARACTERS)
+            end = gap.start() if gap else len(text)
+            names = _WORDS.findall(text, start, end)
+            parts.append(np.fromiter(map(self.vocabulary.__getitem__, names), np.int64, len(names)))
+            start = end
+        return np.concatenate(parts)
+
     def find(self, text: str) -> list[tuple[int, int, int]]:
         """``(item, word, edits)`` of the closest place of each item found."""
         found: dict[int, tuple[int, int]] = {}
-        names = _WORDS.findall(text.lower())
-        words = np.fromiter(map(self.vocabulary.__getitem__, names), np.int64, len(names))
+        words, overlap = self._numbers(text), 2 * max(self.by_size, default=0)
+        for first in range(0, len(words), _SEGMENT):
+            self._search(words[first : first + _SEGMENT + overlap], first, found)
+        return [(item, max(0, start), least) for item, (least, start) in sorted(found.items())]
+
+    @staticmethod
+    def _distinct(words: np.ndarray, begins: np.ndarray, size: int) -> np.ndarray:
+        """Which of the stretches of ``size`` words at ``begins`` are the first with their words, by a rolling hash."""
+        mixed = (words + 2).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        base = 0xD6E8FEB86659FD93
+        powers, inverse = (np.cumprod(np.full(len(words), b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((mixed ^ mixed >> np.uint64(29)) * powers)])
+        hashes = (sums[begins + size] - sums[begins]) * inverse[begins]
+        return np.sort(np.unique(hashes, return_index=True)[1])
+
+    def _search(self, words: np.ndarray, offset: int, found: dict[int, tuple[int, int]]) -> None:
+        """Add the items found in a segment, which begins at word ``offset`` of its text, to ``found``."""
         known = np.concatenate([[0], np.cumsum(words > 0)])
         sizes_of_pair = self.sizes_of_pair[self._pairs(words)] if len(words) else np.zeros(0, np.uint64)
         # Most texts have too few of an item size's pairs close together, which the places of those pairs alone show.
@@ -135,27 +163,30 @@ class PassageFinder:
             starts = starts[enough & (known[ends] - known[begins] >= size - edits)]
             if not len(starts):
                 continue
-            padded = np.concatenate([np.zeros(edits, np.int64), words, np.full(size, -1)])
-            windows = padded[starts[:, None] + np.arange(edits, edits + size)]
+            padded = np.concatenate([np.zeros(2 * edits, np.int64), words, np.full(size + 2 * edits, -1)])
+            if len(starts) > _WINDOWS:
+                # Where all words that a comparison sees were seen before, nothing closer can be found.
+                starts = starts[self._distinct(padded, starts + edits, size + 3 * edits)]
             own_words = [set(numbers.tolist()) for _, numbers in own]
             compared: dict[int, int] = {}  # the last place where each item was compared, which covers its surroundings
-            keys = self._keys(windows, factors, places)
-            first, last = np.searchsorted(item_keys, keys), np.searchsorted(item_keys, keys, side="right")
-            for row in np.flatnonzero((first < last).any(axis=1)).tolist():
-                start = int(starts[row])
-                agreed = {i for a, b in zip(first[row].tolist(), last[row].tolist()) if a < b for i in items[a:b].tolist()}
-                around = set(words[max(0, start - edits) : start + size + 2 * edits].tolist())
-                for i in agreed:
-                    if start <= compared.get(i, -size) or found.get(own[i][0], (1,))[0] == 0:
-                        continue
-                    if len(own_words[i] - around) > edits:  # each missing word takes an edit
-                        continue
-                    compared[i] = start + edits
-                    low = max(0, start - edits)
-                    changed = least_edits(own[i][1], words[low : start + size + 2 * edits])
-                    if changed <= edits and (changed, start) < found.get(own[i][0], (size, 0)):
-                        found[own[i][0]] = (changed, start)
-        return [(item, max(0, start), least) for item, (least, start) in sorted(found.items())]
+            for block in range(0, len(starts), _WINDOWS):
+                some = starts[block : block + _WINDOWS]
+                keys = self._keys(padded[some[:, None] + np.arange(2 * edits, 2 * edits + size)], factors, places)
+                first, last = np.searchsorted(item_keys, keys), np.searchsorted(item_keys, keys, side="right")
+                for row in np.flatnonzero((first < last).any(axis=1)).tolist():
+                    start = int(some[row])
+                    agreed = {i for a, b in zip(first[row].tolist(), last[row].tolist()) if a < b for i in items[a:b].tolist()}
+                    around = set(words[max(0, start - edits) : start + size + 2 * edits].tolist())
+                    for i in agreed:
+                        if start <= compared.get(i, -size) or found.get(own[i][0], (1,))[0] == 0:
+                            continue
+                        if len(own_words[i] - around) > edits:  # each missing word takes an edit
+                            continue
+                        compared[i] = start + edits
+                        low = max(0, start - edits)
+                        changed = least_edits(own[i][1], words[low : start + size + 2 * edits])
+                        if changed <= edits and (changed, offset + start) < found.get(own[i][0], (size, 0)):
+                            found[own[i][0]] = (changed, offset + start)
 
 
 def find_benchmark_passages(
