@@ -164,6 +164,20 @@ def score_quality(pooled: DataFrame, network: QualityNetwork) -> DataFrame:
     return pooled.mapInArrow(run, schema)
 
 
+def near_first_rows(df: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows of ``df``, or all if there are fewer, that come first by a hash of ``doc_id``; a tenth more to be safe."""
+    share = min(1.0, 1.1 * most / max(df.count(), 1))
+    return df.where(F.xxhash64("doc_id") <= F.lit(int((share - 0.5) * (2**64 - 4096))))
+
+
+def first_rows(df: DataFrame, most: int) -> DataFrame:
+    """The first ``most`` rows by a hash of ``doc_id``.
+
+    Every task sends its own first rows to the driver, so rows that can't be among the first of all are left out before.
+    """
+    return near_first_rows(df, most).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
 def classify_quality(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", max_training_rows: int = 20_000
 ) -> DataFrame:
@@ -176,6 +190,6 @@ def classify_quality(
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     pooled = pool_documents(source, learn_word_vectors(source), keep=["doc_id"]).checkpoint()
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label")).dropna().dropDuplicates(["doc_id"])
-    rows = pooled.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows).select("pooled", "label").toPandas()
+    rows = first_rows(pooled.join(known, "doc_id"), max_training_rows).select("pooled", "label").toPandas()
     means = np.array(rows["pooled"].tolist()).reshape(-1, DIMENSIONS)
     return score_quality(pooled, train_network(means, rows["label"].to_numpy()))

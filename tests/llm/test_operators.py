@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from colflow.llm import jobs, similarity_join
+from colflow.llm import decontamination, jobs, similarity_join
 from colflow.llm.chat import conversation_digests, format_conversations, read_turns
 from colflow.llm.components import connected_components
 from colflow.llm.decontamination import EDITS, PassageFinder, find_benchmark_passages
@@ -21,7 +22,7 @@ from colflow.llm.fingerprints import learn_lexicon, likeness, with_fingerprint
 from colflow.llm.language import learn_languages, predict_language, sample_labelled, word_log_probabilities
 from colflow.llm.line_dedup import CuckooFilter, add_documents, drop_shared_lines, index_lines, remove_documents
 from colflow.llm.pieces import encode_pieces, piece_codec, tokenizer_file
-from colflow.llm.quality import classify_quality
+from colflow.llm.quality import classify_quality, first_rows, near_first_rows
 from colflow.llm.shards import assign_shards
 from colflow.llm.similarity_join import join_similar, least_agreements
 from colflow.llm.token_files import pack_ranks, read_token_files, unpack_ranks, write_token_files, word_tokenizer
@@ -171,6 +172,52 @@ def test_benchmark_passages(spark):
     assert {(r["doc_id"], r["item_id"], r["edits"]) for r in find_benchmark_passages(docs, bench).collect()} == {(len(ODD), 3, 0), (len(ODD) + 1, 4, 0)}
 
 
+def fewest_edits(item, words):
+    """Fewest edits that turn ``item`` into a stretch of ``words``, one cell at a time."""
+    row = [0] * (len(words) + 1)
+    for own in item:
+        last, row = row, [row[0] + 1]
+        for i, word in enumerate(words):
+            row.append(min(last[i] + (own != word), last[i + 1] + 1, row[i] + 1))
+    return min(row)
+
+
+def test_benchmark_passages_match_a_comparison_with_every_item():
+    chance, words = random.Random(8), [f"w{i}" for i in range(200)]
+    items = [chance.choices(words, k=k) for k in [12, 20, 35] * 7]
+    finder, right, missed = PassageFinder([(i, " ".join(item)) for i, item in enumerate(items)]), 0, 0
+    for _ in range(60):
+        text = chance.choices(words, k=30)
+        for item in chance.sample(items, 2):
+            text += [chance.choice(words) if chance.random() < chance.choice([0, 0.1, 0.3]) else w for w in item if chance.random() > 0.05] + chance.choices(words, k=9)
+        want = {i for i, item in enumerate(items) if fewest_edits(item, text) <= int(EDITS * len(item))}
+        got = {i for i, _, _ in finder.find(" ".join(text))}
+        assert got <= want
+        right, missed = right + len(got), missed + len(want - got)
+    assert right > 60 and missed <= 0.03 * right
+
+
+def test_a_long_text_that_repeats_an_item_needs_little_memory():
+    item = [f"w{i}" for i in range(60)]
+    finder = PassageFinder([(1, " ".join(item)), (2, "some other words that stand nowhere else")])
+    text = f"{' '.join(['new', *item[1:]])} " * 45_000  # about ten million characters
+    tracemalloc.start()
+    assert finder.find(text) == [(1, 0, 1)]
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
+def test_items_across_the_segments_of_a_text(monkeypatch):
+    chance, words = random.Random(9), [f"w{i}" for i in range(500)]
+    items = [" ".join(chance.choices(words, k=k)) for k in [15, 40]]
+    finder = PassageFinder(list(enumerate(items)))
+    texts = [" ".join([*chance.choices(words, k=k), items[k % 2], *chance.choices(words, k=30)]) for k in range(200)]
+    whole = [finder.find(t) for t in texts]
+    for name, size in (("_SEGMENT", 50), ("_CHARACTERS", 70), ("_WINDOWS", 7)):
+        monkeypatch.setattr(decontamination, name, size)
+    assert [finder.find(t) for t in texts] == whole and all(whole)
+
+
 def test_benchmark_passages_without_their_beginning():
     """Texts that begin inside an item, and items that lost words only in their first half."""
     chance, words = random.Random(6), [f"w{i}" for i in range(3000)]
@@ -259,6 +306,15 @@ def test_quality_on_held_out_labels(spark, tables_root):
     assert kept > 0.97 and dropped < 0.3
 
 
+def test_training_rows_are_chosen_before_they_are_gathered(spark):
+    rows = spark.range(50_000).withColumnRenamed("id", "doc_id").repartition(64)
+    near = near_first_rows(rows, 1000)
+    assert 1000 <= near.count() < 1250
+    wanted = [r[0] for r in rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(1000).collect()]
+    assert [r[0] for r in first_rows(rows, 1000).collect()] == wanted
+    assert first_rows(rows.limit(7), 1000).count() == 7 and first_rows(rows.limit(0), 1000).count() == 0
+
+
 def test_quality_without_labels(spark, odd):
     scores = classify_quality(odd, spark.createDataFrame([], "doc_id bigint, quality int"))
     assert {r["score"] for r in scores.collect()} == {0.5} and scores.count() == len(ODD)
