@@ -1,9 +1,9 @@
 """Assign documents to a fixed number of shards by vector bin packing.
 
 Bytes, tokens and rows are balanced together. Documents with equal texts form a group and stay in one shard
-unless the group is larger than an eighth of a shard, which is then divided. Small groups are
+unless the group is larger than a shard; it is then divided into as few parts as fit. Small groups are
 gathered by hash into lots, so the number of things to place depends on the number of shards alone. Each is
-placed where the dot product of its size with the shard's remaining capacity is highest.
+placed where the dot product of its size with the shard's remaining capacity is highest, among shards with room for its bytes.
 """
 
 from __future__ import annotations
@@ -12,21 +12,23 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Lots of small groups per shard, and the share of a shard above which a group is placed on its own.
+#: Lots of small groups per shard. Its inverse is the share of a shard above which a group is placed on its own.
 LOTS_PER_SHARD = 256
-#: Share of a shard above which a group is divided.
-DIVIDED_ABOVE = 1 / 8
 _MEASURES = ["bytes", "tokens", "rows"]
 _ROWS_PER_BLOCK = 1 << 16
 
 
 def pack_lots(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each row of ``sizes`` (a column per measure), largest first."""
+    """The shard of each row of ``sizes`` (a column per measure), largest first.
+
+    Only shards with room for the first measure are considered, so that one comes out even whatever the others do.
+    """
     shares = sizes / np.maximum(sizes.sum(axis=0), 1)
     left = np.full((shards, sizes.shape[1]), 1 / shards)
     out = np.zeros(len(sizes), np.int64)
     for lot in np.lexsort([np.arange(len(sizes)), -shares.max(axis=1)]):
-        out[lot] = shard = int((left @ shares[lot]).argmax())
+        room = left[:, 0] >= shares[lot, 0]
+        out[lot] = shard = int(np.where(room, left @ shares[lot], -np.inf).argmax() if room.any() else left[:, 0].argmax())
         left[shard] -= shares[lot]
     return out
 
@@ -52,7 +54,7 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
     lots = shards * LOTS_PER_SHARD
     share = F.greatest(*[F.col(m) / F.lit(max(total[m] or 0, 1)) for m in _MEASURES])
     large = rows.groupBy("_text").agg(*measures).withColumn("_share", share).where(F.col("_share") > 1 / lots)
-    large = large.select("_text", F.ceil(F.col("_share") * shards / DIVIDED_ABOVE).alias("_parts"))
+    large = large.select("_text", F.ceil(F.col("_share") * shards).alias("_parts"))
     part = F.when(F.col("_parts") > 1, F.pmod(F.xxhash64("doc_id", "_text"), F.col("_parts"))).otherwise(0)
     lot = F.when(F.col("_parts").isNull(), F.pmod(F.col("_text"), F.lit(lots))).otherwise(F.col("_text"))
     placed = rows.join(F.broadcast(large), "_text", "left").withColumns({"_lot": lot, "_part": part})
