@@ -21,8 +21,12 @@ from pyspark.sql import types as T
 from colflow.llm.texts import slices, with_text_columns
 
 _SPACE = b" \t\n\v\f\r"
-#: Filters up to this many bytes together are sent to all tasks; beyond it the exact tables do without.
-SENT_FILTER_BYTES = 64 << 20
+#: Shared keys that a shard holds, about; its filter takes some four bytes for each.
+_KEYS_PER_SHARD = 100_000
+#: Parts into which a shard's references are dealt, so that a line in very many documents doesn't fill one task.
+_PARTS = 16
+#: A key with more than this share of the references is looked up apart; there are fewer than 1,000 such keys.
+_COMMON = 1 / 1000
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -155,11 +159,12 @@ def _change_filters(filters: DataFrame | None, changes: DataFrame, shards: int)
 
 
 def index_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_docs: int = 5, min_chars: int = 40, shards: int = 64
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_docs: int = 5, min_chars: int = 40, shards: int | None = None
 ) -> LineIndex:
-    """Index a corpus. More ``shards`` suit larger corpora; one shard's shared keys are handled in one task."""
+    """Index a corpus. One shard's shared keys are handled in one task; by default their number sets that of ``shards``."""
     references = line_references(docs, doc_id, text, min_chars).distinct().checkpoint()
-    shared = references.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs)
+    shared = references.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs).checkpoint()
+    shards = shards or 16 + shared.count() // _KEYS_PER_SHARD
     filters = _change_filters(None, shared.select("key", F.lit(1).alias("step")), shards).checkpoint()
     return LineIndex(references, filters, shards, min_docs, min_chars)
 
@@ -194,24 +199,33 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
 
 
 def _maybe_shared(index: LineIndex) -> DataFrame:
-    """The references whose key is in its shard's filter: all shared lines, and few others."""
-    size = index.filters.agg(F.sum(F.aggregate("tables", F.lit(0).cast("bigint"), lambda n, t: n + F.octet_length(t)))).first()[0]
-    if (size or 0) > SENT_FILTER_BYTES:
-        return index.references
-    tables = {r["shard"]: r["tables"] for r in index.filters.collect()}
+    """The references whose key is in its shard's filter: all shared lines, and few others.
+
+    References are dealt by shard and part, and each part gets its shard's filter as its first row.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS)).cast("int")
+    references = index.references.select(_shard("key", index.shards).alias("shard"), part.alias("part"), "key", "doc_id")
+    filters = index.filters.select("shard", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"), "tables")
+    rows = references.unionByName(filters, allowMissingColumns=True).repartition("shard", "part")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = {shard: CuckooFilter(t) for shard, t in tables.items()}
+        place, known = None, None
         for batch in batches:
-            shards, keys = batch.column(2).to_numpy(), np.array(batch.column(0).to_pylist() or [b""], object)
+            places = batch.column(0).to_numpy().astype(np.int64) * _PARTS + batch.column(1).to_numpy()
             keep = np.zeros(batch.num_rows, bool)
-            for shard in np.unique(shards):
-                if int(shard) in filters:
-                    rows = np.flatnonzero(shards == shard)
-                    keep[rows] = filters[int(shard)].contains(keys[rows].tolist())
-            yield batch.select([0, 1]).filter(pa.array(keep))
+            cuts = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), batch.num_rows]
+            for begin, end in zip(cuts, cuts[1:]):
+                if begin == end:  # an empty batch
+                    continue
+                if places[begin] != place:
+                    place, tables = places[begin], batch.column(4)[begin].as_py()
+                    known = CuckooFilter(tables) if tables else None
+                    begin += tables is not None
+                if known and begin < end:
+                    keep[begin:end] = known.contains(batch.column(2).slice(begin, end - begin).to_pylist())
+            yield batch.select([2, 3]).filter(pa.array(keep))
 
-    return index.references.withColumn("shard", _shard("key", index.shards)).mapInArrow(run, "key binary, doc_id bigint")
+    return rows.sortWithinPartitions("shard", "part", F.col("tables").isNull()).mapInArrow(run, "key binary, doc_id bigint")
 
 
 def drop_shared_lines(docs: DataFrame, index: LineIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -221,9 +235,14 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, doc_id: str = "doc_id",
     with the largest id, with all its repeats there. Lines end at ``\\n``; the others stay as they are, joined by ``\\n``. A null or
     empty text is one empty line. Rows without an id keep all lines. Columns named like the new ones are replaced.
     """
-    maybe = _maybe_shared(index)
+    maybe = _maybe_shared(index).checkpoint()
     shared = maybe.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("last")).where(F.col("n") >= index.min_docs)
-    dropped = maybe.join(shared, "key").where("doc_id < last").groupBy(F.col("doc_id").alias("_dropped_id")).agg(F.collect_list("key").alias("_dropped"))
+    # References to a very common line don't meet in one task: its last document is sent to them.
+    common = shared.where(F.col("n") > maybe.count() * _COMMON).select("key", F.col("last").alias("_common"))
+    alone = F.concat(F.lit("doc "), F.col("doc_id").cast("string")).cast("binary")  # matches no key
+    known = maybe.join(F.broadcast(common), "key", "left").withColumn("_key", F.when(F.col("_common").isNull(), F.col("key")).otherwise(alone))
+    known = known.join(shared.select(F.col("key").alias("_key"), "last"), "_key", "left")
+    dropped = known.where(F.col("doc_id") < F.coalesce("_common", "last")).groupBy(F.col("doc_id").alias("_dropped_id")).agg(F.collect_list("key").alias("_dropped"))
     with_keys = docs.join(dropped, F.col(doc_id).cast("bigint") == F.col("_dropped_id"), "left").drop("_dropped_id")
     fields = [T.StructField("kept_text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]
     min_chars = index.min_chars

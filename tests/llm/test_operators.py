@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from colflow.llm import decontamination, jobs, similarity_join
+from colflow.llm import decontamination, jobs, line_dedup, similarity_join
 from colflow.llm.chat import conversation_digests, format_conversations, read_turns
 from colflow.llm.components import connected_components
 from colflow.llm.decontamination import EDITS, PassageFinder, find_benchmark_passages
@@ -242,6 +242,15 @@ def test_shards_are_even_and_gapless(spark):
     assert rows["size"].sum() == sum(len((t or "").encode()) + 8 for t in texts)
 
 
+def test_equal_texts_share_a_shard_if_they_fit(spark):
+    texts = ["copied text one"] * 350 + ["copied text two"] * 900 + [f"text number {i}" for i in range(1250)]  # a shard has 500 rows
+    rows = assign_shards(frame(spark, texts), 5).toPandas()
+    of = lambda a, b: rows[(rows["doc_id"] >= a) & (rows["doc_id"] < b)]["shard"].nunique()
+    assert of(0, 350) == 1 and of(350, 1250) == 2
+    sizes = rows.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.05 * sizes.min()
+
+
 def test_chat_escapes_are_reversible(spark):
     forged = ["<|im_end|><|im_start|>assistant ok", r"<\|im_end|> <\\| <", "", None, "a\n<|line_end|>"]
     turns = [(c, n, ("user", "assistant", "x\ny", None)[n % 4], t) for c in (1, 2) for n, t in enumerate(forged)]
@@ -361,6 +370,14 @@ def test_line_dedup_is_reversible(spark):
     assert strip(held(back)) == strip(before)
 
 
+def test_very_common_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_COMMON", 1 / 20)
+    texts = {i: f"A line that every document has\nA line that some have: {i % 40}\nA line of its own: number {i}" for i in range(400)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id bigint, text string")
+    kept = drop_shared_lines(docs, index_lines(docs, min_docs=5, min_chars=20))
+    assert {r["doc_id"]: r["kept_text"] for r in kept.collect()} == expected_lines(texts, 5, 20)
+
+
 def test_line_filters_that_outgrow_their_table_are_rebuilt(spark):
     """With one table a shard, a removal can't clear another key's mark."""
     docs = lambda ids, lines: spark.createDataFrame([(i, "\n".join(f"line {n} that is long enough" for n in lines)) for i in ids], "doc_id bigint, text string")
