@@ -21,8 +21,8 @@ from colflow.llm.pieces import SPACE, piece_codec, tokenizer_file
 from colflow.llm.texts import REMEMBERED_WORDS, WordNumbers, slices, with_text_columns
 
 UNKNOWN = "und"
-_STRETCH = 32  # characters scored at a time; longer words are cut, which keeps sums in range
-_GAP = "\x00"  # stands between stretches; no piece holds it
+_RESCALED = 8  # characters after which sums are rescaled, which keeps them in range
+_GAP = "\x00"  # stands between words; no piece holds it
 _SMOOTHING = 0.1  # occurrences every piece is given in every language
 _UNKNOWN_CHARACTER = 1e-7  # probability of a character without a piece
 _MARKS = ".,;:!?"  # say little about a language, but would make new words
@@ -93,27 +93,41 @@ def learn_languages(
 
 
 def word_log_probabilities(words: list[str], codec, pieces: np.ndarray) -> np.ndarray:
-    """For each word and language, the log of the summed probability of all segmentations."""
-    stretches = [w[i : i + _STRETCH] for w in words for i in range(0, len(w), _STRETCH)]
-    counts = np.array([-(-len(w) // _STRETCH) for w in words])
-    sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
+    """For each word and language, the log of the summed probability of all segmentations.
+
+    Works through all words a character at a time. Only the sums that a piece can still reach are kept, and they are
+    rescaled on the way, so words may have any length.
+    """
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    longest_first = np.argsort(-sizes, kind="stable")
+    sizes = sizes[longest_first]
     first = np.cumsum(sizes + 1) - sizes - 1
-    found = np.fromiter(codec.automaton.iter(_GAP.join(stretches)), [("end", "i8"), ("piece", "i8")])
+    found = np.fromiter(codec.automaton.iter(_GAP.join(words[i] for i in longest_first)), [("end", "i8"), ("piece", "i8")])
     row = np.searchsorted(first, found["end"], side="right") - 1
     end = found["end"] - first[row] + 1
     start = end - np.array(codec.sizes)[found["piece"]]
     order = np.argsort(end, kind="stable")  # within an end, rows stay in order
-    cuts = np.searchsorted(end[order], np.arange(_STRETCH + 2))
-    sums = np.zeros((_STRETCH + 1, len(stretches), pieces.shape[1]))
+    places = np.arange(sizes.max(initial=0) + 2)
+    cuts = np.searchsorted(end[order], places)
+    reaching = np.searchsorted(-sizes, -places, side="right")  # words of at least that length
+    kept = max(codec.sizes) + 1
+    sums = np.zeros((kept, len(words), pieces.shape[1]))
     sums[0] = 1
-    for at in range(1, int(sizes.max(initial=0)) + 1):
+    scales, logs = np.zeros(sums.shape[1:]), np.zeros(sums.shape[1:])
+    for at in places[1:-1]:
+        now, n = sums[at % kept], reaching[at]
+        now[:n] = sums[(at - 1) % kept, :n] * _UNKNOWN_CHARACTER  # stays where no piece ends
         hits = order[cuts[at] : cuts[at + 1]]
         if len(hits):
             firsts = np.flatnonzero(np.diff(row[hits], prepend=-1))
-            sums[at, row[hits[firsts]]] = np.add.reduceat(sums[start[hits], row[hits]] * pieces[found["piece"][hits]], firsts, axis=0)
-        unknown = (sums[at, :, 0] == 0) & (sizes >= at)
-        sums[at, unknown] = sums[at - 1, unknown] * _UNKNOWN_CHARACTER
-    return np.add.reduceat(np.log(sums[sizes, np.arange(len(stretches))]), np.cumsum(counts) - counts, axis=0)
+            now[row[hits[firsts]]] = np.add.reduceat(sums[start[hits] % kept, row[hits]] * pieces[found["piece"][hits]], firsts, axis=0)
+        if at % _RESCALED == 0:
+            most = sums[:, :n].max(axis=0)
+            sums[:, :n] /= most
+            scales[:n] += np.log(most)
+        done = slice(reaching[at + 1], n)
+        logs[longest_first[done]] = np.log(now[done]) + scales[done]
+    return logs
 
 
 def predict_language(

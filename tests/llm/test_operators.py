@@ -8,6 +8,8 @@ import random
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
+from math import log
 
 import numpy as np
 import pytest
@@ -296,9 +298,26 @@ def test_words_sum_all_segmentations():
         return sum(ends) if word else np.ones(2)
 
     words = ["▁the", "▁a", "▁ending", "▁théâtre", "▁x1"]
-    long = "▁" + "ab" * 40
-    got = word_log_probabilities([*words, long, "▁the"], codec, pieces)
-    assert np.allclose(got[:5], np.log([total(w) for w in words])) and np.isfinite(got).all() and (got[-1] == got[0]).all()
+    got = word_log_probabilities([*words, "▁the"], codec, pieces)
+    assert np.allclose(got[:5], np.log([total(w) for w in words])) and (got[-1] == got[0]).all()
+
+
+def test_long_words_are_summed_whole():
+    codec = piece_codec(tokenizer_file("piece_bpe_32k.model"))
+    pieces = np.random.default_rng(2).random((len(codec.texts), 2)) * 1e-6
+    usable = {text: i for text, i in codec.automaton.items()}
+
+    def total(word):
+        """Exact fractions, from the end of the word; a character where no piece ends costs a fixed factor."""
+        sums = [[Fraction(1)] * 2]
+        for end in range(1, len(word) + 1):
+            ways = [(sums[a], pieces[usable[word[a:end]]]) for a in range(end) if word[a:end] in usable]
+            sums.append([sum(s[i] * Fraction(p[i]) for s, p in ways) if ways else sums[-1][i] * Fraction(1e-7) for i in range(2)])
+        return [log(s.numerator) - log(s.denominator) for s in sums[-1]]
+
+    words = ["▁" + "international" * 6, "▁" + "ab" * 40, "▁" + "語" * 90, "▁the", "▁" + "thereofтак" * 12]
+    assert np.allclose(word_log_probabilities(words, codec, pieces), [total(w) for w in words], rtol=1e-9)
+    assert np.isfinite(word_log_probabilities(["▁" + "ab" * 20_000, "▁a"], codec, pieces)).all()
 
 
 def test_training_sample_is_bounded_per_language(spark):
