@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from colflow.plans import accounts, booklines, device_history, docs, events, launcher, payouts, reconciliation, summary, usage
+from colflow.plans import accounts, booklines, device_history, devices, docs, events, launcher, payouts, reconciliation, statements, summary, usage
 from colflow.streaming import runs
 from tests.compare_util import assert_same, duckdb_tables
 
@@ -46,6 +46,9 @@ CASES = [
     (usage.run_log_without_repeats, usage.LOG_WITHOUT_REPEATS_SQL),
     (usage.run_device_sessions, usage.DEVICE_SESSIONS_SQL),
     (usage.run_reading_time, usage.READING_TIME_SQL),
+    (devices.run_retention, devices.RETENTION_SQL),
+    (devices.run_channel_return, devices.CHANNEL_RETURN_SQL),
+    (statements.run_payout_statements, statements.PAYOUT_STATEMENTS_SQL),
     (reconciliation.run_payout_reconciliation, reconciliation.RECONCILIATION_SQL),
     (launcher.run_launch_accounts_to_text, launcher.ACCOUNT_LINES_SQL),
     (runs.run_stream_late_uploads, usage.LATE_UPLOADS_SQL),
