@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from colflow.operators.components import connected_components
 from colflow.operators.maps import map_values_to_columns
 from colflow.plans.tables import read_table
-from colflow.plans.usage import without_repeats
+from colflow.plans.usage import clock_seconds, without_repeats
 from colflow.schemas import EVENT_MAP_FIELD
 
 HARDWARE_IDS = ("phone_imei", "phone_mac")
@@ -52,8 +52,10 @@ def channel_return(events: DataFrame) -> DataFrame:
     twice count once, and those whose amount isn't a plain number with at most two decimals are left out.
     """
     known = events.where("phone_udid is not null")
-    touch = F.min(F.when(F.col("cpid").isNotNull(), F.struct("server_time", "cpid")))
-    devices = known.groupBy("phone_udid").agg(touch["cpid"].alias("cpid"))
+    # A numeric minimum is hashed while scanning; only the few channels of each device are then compared as structs.
+    channels = known.groupBy("phone_udid", "cpid").agg(F.min(clock_seconds("server_time")).alias("first"))
+    touch = F.min(F.when(F.col("cpid").isNotNull(), F.struct("first", "cpid")))
+    devices = channels.groupBy("phone_udid").agg(touch["cpid"].alias("cpid"))
     (amount,) = map_values_to_columns(EVENT_MAP_FIELD, ["amount"])
     payments = without_repeats(known.where(F.lower(F.trim("event_id")) == "pay_success")).select("phone_udid", amount)
     payments = payments.where(F.col("amount").rlike(r"^[0-9]{1,9}([.][0-9]{1,2})?\z"))
