@@ -21,7 +21,8 @@ from colflow.llm.pieces import SPACE, piece_codec, tokenizer_file
 from colflow.llm.texts import REMEMBERED_WORDS, WordNumbers, slices, with_text_columns
 
 UNKNOWN = "und"
-_RESCALED = 8  # characters after which sums are rescaled, which keeps them in range
+_RESCALED = 16  # characters after which sums are rescaled, which keeps them in range
+_WORDS_AT_ONCE = 8192  # their sums fit into a processor's cache
 _GAP = "\x00"  # stands between words; no piece holds it
 _SMOOTHING = 0.1  # occurrences every piece is given in every language
 _UNKNOWN_CHARACTER = 1e-7  # probability of a character without a piece
@@ -122,9 +123,9 @@ def word_log_probabilities(words: list[str], codec, pieces: np.ndarray) -> np.nd
             firsts = np.flatnonzero(np.diff(row[hits], prepend=-1))
             now[row[hits[firsts]]] = np.add.reduceat(sums[start[hits] % kept, row[hits]] * pieces[found["piece"][hits]], firsts, axis=0)
         if at % _RESCALED == 0:
-            most = sums[:, :n].max(axis=0)
-            sums[:, :n] /= most
-            scales[:n] += np.log(most)
+            newest = now[:n].copy()
+            sums[:, :n] /= newest
+            scales[:n] += np.log(newest)
         done = slice(reaching[at + 1], n)
         logs[longest_first[done]] = np.log(now[done]) + scales[done]
     return logs
@@ -150,7 +151,8 @@ def predict_language(
             numbers = [known["words"].numbers(_words(t)) if t else None for t in texts]
             new = [SPACE + w for w in known["words"].take_new()]
             if new and model.languages:
-                known["scores"] = np.concatenate([known["scores"], word_log_probabilities(new, codec, model.pieces)])
+                blocks = [new[i : i + _WORDS_AT_ONCE] for i in range(0, len(new), _WORDS_AT_ONCE)]
+                known["scores"] = np.concatenate([known["scores"], *[word_log_probabilities(b, codec, model.pieces) for b in blocks]])
             names, scores = [], []
             for t, n in zip(texts, numbers):
                 if not t or not model.languages or not any(map(str.isalpha, t)):
