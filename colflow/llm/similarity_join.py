@@ -1,7 +1,8 @@
 """Join documents whose word n-grams have a high Jaccard similarity.
 
 Texts with the same set of n-grams are joined first and stand for one. Banded MinHash values bring together the
-rest that may be similar. Within such a cluster, each pair's MinHash values are compared a few at a time. After each
+rest that may be similar. A cluster too large for one task is taken apart again by band, so that only texts that share
+a band meet there. Each pair's MinHash values are compared a few at a time. After each
 step the number of agreements gives the posterior probability that the similarity reaches the
 threshold, and the pair is dropped once that falls below a small tolerance. What remains is verified
 on the n-grams themselves. Counts and groups come back, never the pairs, whose number grows with the square of a group.
@@ -25,7 +26,8 @@ from colflow.operators.components import connected_components
 BANDS, ROWS = 45, 6
 #: MinHash values compared at once, and the posterior probability below which a pair is dropped.
 STEP, TOLERANCE = 30, 1e-6
-#: N-grams compared in one task; larger clusters are divided, and their parts compared two by two.
+#: N-grams compared in one task. Larger clusters are compared band by band; a band that is still larger is divided, and
+#: its parts are compared two by two.
 PART_NGRAMS, LEAST_NGRAMS = 1 << 20, 512
 
 _random = np.random.default_rng(5)
@@ -64,6 +66,12 @@ def min_hashes(grams: np.ndarray) -> np.ndarray:
     return np.min([(_FACTORS[:, None] * p + _TERMS[:, None]).min(axis=1) for p in parts], axis=0)
 
 
+def band_values(hashes: np.ndarray) -> np.ndarray:
+    """One number per band for each row of MinHash values; texts share a band if its numbers are equal."""
+    bands = (hashes.reshape(-1, BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64)
+    return ((bands ^ (bands >> np.uint64(31))) * _BAND_FACTORS[:, 0]).view(np.int64)
+
+
 def least_agreements(threshold: float, compared: int, tolerance: float = TOLERANCE) -> int:
     """Fewest agreements among ``compared`` MinHash values that keep a pair.
 
@@ -78,12 +86,16 @@ def least_agreements(threshold: float, compared: int, tolerance: float = TOLERAN
     return compared
 
 
-def link_texts(grams: list[np.ndarray], left: np.ndarray, right: np.ndarray, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def link_texts(
+    grams: list[np.ndarray], left: np.ndarray, right: np.ndarray, weights: np.ndarray, threshold: float, earlier_bands: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
     """For each text the weight of those similar to it, and the first text of its group.
 
-    A pair is compared if one of it is marked ``left``, the other ``right``.
+    A pair is compared if one of it is marked ``left``, the other ``right``, and it shares none of the first
+    ``earlier_bands`` bands, where it was compared already.
     """
     hashes = np.array([min_hashes(g) for g in grams])
+    earlier = band_values(hashes)[:, :earlier_bands]
     sizes = np.array([len(g) for g in grams])
     # N-grams that two texts or more share get a bit each; others can't be in an intersection.
     flat, owner = np.concatenate(grams), np.repeat(np.arange(len(grams)), sizes)
@@ -100,6 +112,8 @@ def link_texts(grams: list[np.ndarray], left: np.ndarray, right: np.ndarray, wei
     for i in range(len(grams)):
         later = np.arange(i + 1, len(grams))
         later = later[(left[i] & right[later]) | (right[i] & left[later])]
+        for band in range(earlier_bands):
+            later = later[earlier[later, band] != earlier[i, band]]
         agreed = np.zeros(len(later), np.int64)
         for a, b, least in steps:
             agreed += (hashes[later, a:b] == hashes[i, a:b]).sum(axis=1)
@@ -118,7 +132,7 @@ def link_texts(grams: list[np.ndarray], left: np.ndarray, right: np.ndarray, wei
 
 
 def in_parts(members: DataFrame) -> DataFrame:
-    """Add ``part`` and ``last_part``: clusters of more than PART_NGRAMS n-grams are dealt into parts by a hash of the id."""
+    """Add ``part`` and ``last_part``: components of more than PART_NGRAMS n-grams are dealt into parts by a hash of the id."""
     total = F.sum(F.greatest("n_grams", F.lit(LEAST_NGRAMS)))
     large = members.groupBy("component").agg(F.floor(total / PART_NGRAMS).cast("int").alias("last_part")).where("last_part > 0")
     last = F.coalesce("last_part", F.lit(0))
@@ -126,6 +140,18 @@ def in_parts(members: DataFrame) -> DataFrame:
     return dealt.withColumns({"part": F.pmod(F.xxhash64("id"), last + 1).cast("int"), "last_part": last})
 
 
+def by_shared_band(members: DataFrame) -> DataFrame:
+    """``id, copies, n_grams, component, band``: members of a divided component go to one group per band they share.
+
+    The others keep their component, with band -1.
+    """
+    whole = F.array(F.struct(F.lit(-1).alias("band"), F.col("component").alias("component")))
+    bands = F.transform("bands", lambda value, band: F.struct(band.alias("band"), value.alias("component")))
+    groups = members.select("id", "copies", "n_grams", F.inline(F.when(F.col("last_part") == 0, whole).otherwise(bands)))
+    shared = groups.groupBy("component", "band").count().where("count > 1")
+    return groups.join(shared, ["component", "band"], "left_semi")
+
+
 def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id, n_links``: each document's group and how many others are similar to it.
 
@@ -144,9 +170,7 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
             grams = ngrams(t)
             if not len(grams):
                 return None, 0, None
-            bands = (min_hashes(grams).reshape(BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)
-            bands = (bands ^ (bands >> np.uint64(31))) * _BAND_FACTORS[:, 0]
-            return hashlib.blake2b(grams.tobytes(), digest_size=16).digest(), len(grams), bands.view(np.int64)
+            return hashlib.blake2b(grams.tobytes(), digest_size=16).digest(), len(grams), band_values(min_hashes(grams))[0]
 
         return lambda texts, _: list(zip(*map(describe, texts)))
 
@@ -160,21 +184,22 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     hubs = banded.groupBy("band").agg(F.min("first_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
     clusters = connected_components(banded.join(hubs, "band").select("first_id", "hub"))
 
-    # Divide clusters into parts of a bounded size, and give each member to every pair of parts it is in.
-    members = clusters.join(firsts.drop("bands"), F.col("id") == F.col("first_id"))
+    # Divide what is too large for a task into parts of a bounded size, and give each member to every pair of parts it is in.
+    members = by_shared_band(in_parts(clusters.join(firsts, F.col("id") == F.col("first_id"))))
     members = in_parts(members).join(source, F.col("id") == F.col("doc_id"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), "last_part")))
-    members = members.select("component", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "id", "copies", "text")
+    members = members.select("component", "band", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "id", "copies", "text")
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, band, a, b = (k.as_py() for k in key)
         ids, rows = np.unique(table.column("id").to_numpy(), return_index=True)
         parts, weights = table.column("part").to_numpy()[rows], table.column("copies").to_numpy()[rows]
         ngrams = NGrams(n)
         grams = [ngrams(table.column("text")[int(i)].as_py()) for i in rows]
-        links, first = link_texts(grams, parts == key[1].as_py(), parts == key[2].as_py(), weights, threshold)
+        links, first = link_texts(grams, parts == a, parts == b, weights, threshold, max(band, 0))
         return pa.table({"id": ids, "links": links, "first": ids[first]})
 
-    compared = members.groupBy("component", "a", "b").applyInArrow(compare, "id bigint, links bigint, first bigint").checkpoint()
+    compared = members.groupBy("component", "band", "a", "b").applyInArrow(compare, "id bigint, links bigint, first bigint").checkpoint()
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(compared.select("id", "first")).withColumnRenamed("id", "grouped_id")
 

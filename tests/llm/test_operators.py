@@ -145,6 +145,21 @@ def test_similar_documents_of_divided_clusters(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_links"], r["class_id"]) for r in join_similar(frame(spark, texts)).collect()} == {i: (len(x), 0) for i, x in enumerate(links)}
 
 
+def test_a_chain_of_loosely_similar_texts_is_compared_by_shared_bands(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "PART_NGRAMS", 1 << 13)
+    words = [f"w{i}" for i in range(2400)]
+    texts = [" ".join(words[i : i + 80]) for i in range(0, 2320, 8)]  # each shares most of its n-grams with the next one only
+    texts[5:5] = [texts[9] + " end"]
+    links = brute_force_links(texts)
+    grouped = []
+    by_shared_band = similarity_join.by_shared_band
+    monkeypatch.setattr(similarity_join, "by_shared_band", lambda members: grouped.append(by_shared_band(members)) or grouped[-1])
+    rows = join_similar(frame(spark, texts)).collect()
+    assert {r["doc_id"]: r["n_links"] for r in rows} == {i: len(x) for i, x in enumerate(links)} and any(links)
+    sizes = [r["count"] for r in grouped[0].groupBy("component", "band").count().collect()]
+    assert len(sizes) > 45 and max(sizes) < 20  # the cluster as a whole holds nearly all texts
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     agreements = np.random.default_rng(2).binomial(30, 0.8, 100_000)
     assert (agreements >= least_agreements(0.8, 30)).mean() > 0.9999 and least_agreements(0.8, 30) > 5
