@@ -1,8 +1,8 @@
 """Streaming jobs run once over the platform tables folder.
 
-Each function streams one table (the folder's ``<name>.parquet`` file, picked with a file-name
-filter), processes everything available, stops, and returns the sink's content read back. Progress
-is kept in a fresh checkpoint folder below the session's shared folder.
+Each function streams one table (``<name>.parquet``, a file or a folder of files), processes
+everything available, stops, and returns the sink's content read back. Progress is kept in a fresh
+checkpoint folder below the session's shared folder.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from colflow.streaming.sources import stream_parquet
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    return stream_parquet(spark, tables_dir, schema, file_glob=f"{name}.parquet")
+    path = table_path(tables_dir, name)
+    # A stream takes a single file only by a pattern; this one matches just the table.
+    return stream_parquet(spark, path.removesuffix(".parquet") + "[.]parquet", spark.read.parquet(path).schema)
 
 
 def run_stream_events_to_day_table(spark: SparkSession, tables_dir: str) -> DataFrame:

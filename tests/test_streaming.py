@@ -138,3 +138,21 @@ def test_map_records_stream_exactly_once(spark, workdir):
     assert ok == ["b1", "b2", "b2"]
     bad = sorted(r.reason for r in read_batches(spark, quarantine, ["reason"]).collect())
     assert bad == ["missing_key", "unknown_key"]
+
+
+def _store_in_files(spark, workdir, name, rows, schema):
+    """Store a table as a folder of two files, next to another table that isn't to be read."""
+    for table in (name, f"{name}_old"):
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(os.path.join(workdir, f"{table}.parquet"))
+
+
+def test_late_uploads_of_a_table_in_several_files(spark, workdir):
+    from colflow.schemas import EVENT_TABLE_SCHEMA
+    from colflow.streaming.runs import run_stream_events_to_day_table, run_stream_late_uploads
+
+    # Made-up events for the test: 2019-04-01 00:00:00 UTC, received on that day once and a day later three times.
+    days = ["2019-04-01", "2019-04-02", "2019-04-02", "2019-04-02"]
+    rows = [{"time": "1554076800000", "server_time": f"{d} 12:00:00", "ds": d} for d in days]
+    _store_in_files(spark, workdir, "app_events", rows, EVENT_TABLE_SCHEMA)
+    assert [tuple(r) for r in run_stream_late_uploads(spark, workdir).collect()] == [("2019-04-01", 3)]
+    assert sorted(r.ds for r in run_stream_events_to_day_table(spark, workdir).collect()) == days
