@@ -156,3 +156,13 @@ def test_late_uploads_of_a_table_in_several_files(spark, workdir):
     _store_in_files(spark, workdir, "app_events", rows, EVENT_TABLE_SCHEMA)
     assert [tuple(r) for r in run_stream_late_uploads(spark, workdir).collect()] == [("2019-04-01", 3)]
     assert sorted(r.ds for r in run_stream_events_to_day_table(spark, workdir).collect()) == days
+
+
+def test_param_entries_of_a_table_in_several_files(spark, workdir):
+    from colflow.schemas import EVENT_TABLE_SCHEMA
+    from colflow.streaming.runs import run_stream_param_entries
+
+    rows = [{"event_id": e, "server_time": "2019-04-01 12:00:00", "ds": "2019-04-01", "event_paralist": {"a": e, "b": "2"}} for e in "xyz"]
+    _store_in_files(spark, workdir, "app_events", rows, EVENT_TABLE_SCHEMA)
+    got = run_stream_param_entries(spark, workdir).groupBy("event_id").count().collect()
+    assert sorted(tuple(r) for r in got) == [("x", 2), ("y", 2), ("z", 2)]
