@@ -166,3 +166,13 @@ def test_param_entries_of_a_table_in_several_files(spark, workdir):
     _store_in_files(spark, workdir, "app_events", rows, EVENT_TABLE_SCHEMA)
     got = run_stream_param_entries(spark, workdir).groupBy("event_id").count().collect()
     assert sorted(tuple(r) for r in got) == [("x", 2), ("y", 2), ("z", 2)]
+
+
+def test_map_records_of_a_table_in_several_files(spark, workdir):
+    from colflow.schemas import PAYOUT_RECORD_FIELDS
+    from colflow.streaming.runs import run_stream_map_records
+
+    good = {f: f"v_{f}" for f in PAYOUT_RECORD_FIELDS}  # made-up payout records for the test
+    rows = [("b1", good), ("b2", good), ("b3", {"gid": "1"}), ("b4", good)]
+    _store_in_files(spark, workdir, "split_money_maps", rows, "batch string, record map<string,string>")
+    assert sorted(r.batch for r in run_stream_map_records(spark, workdir).collect()) == ["b1", "b2", "b4"]
