@@ -176,3 +176,13 @@ def test_map_records_of_a_table_in_several_files(spark, workdir):
     rows = [("b1", good), ("b2", good), ("b3", {"gid": "1"}), ("b4", good)]
     _store_in_files(spark, workdir, "split_money_maps", rows, "batch string, record map<string,string>")
     assert sorted(r.batch for r in run_stream_map_records(spark, workdir).collect()) == ["b1", "b2", "b4"]
+
+
+def test_summary_lines_of_a_table_in_several_files(spark, workdir):
+    from colflow.streaming.runs import run_stream_summary_to_text
+
+    # Made-up summary rows for the test.
+    rows = [(i, "north", 10, "book", 1, "1.50", f"2019-0{i}") for i in (1, 2, 3)]
+    schema = "agent_id int, agent_name string, product_id int, product_name string, type int, value string, ds string"
+    _store_in_files(spark, workdir, "cp_summary", rows, schema)
+    assert sorted(r.ds for r in run_stream_summary_to_text(spark, workdir).collect()) == ["2019-01", "2019-02", "2019-03"]
