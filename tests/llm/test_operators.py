@@ -91,6 +91,29 @@ def test_token_files_match_the_library(spark, odd, workdir):
         start += len(ids)
 
 
+def test_token_files_keep_places_so_that_reading_moves_no_data(spark, workdir):
+    texts = [f"word{i % 7} " * (i % 5) for i in range(200)]
+    docs = frame(spark, texts).selectExpr("if(doc_id < 9, null, doc_id div 3) as doc_id", "text").repartition(5)
+    write_token_files(docs, f"{workdir}/t", end_id=2)
+    read = read_token_files(spark, f"{workdir}/t")
+    exchanges = [line for line in read._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1  # the token counts per file
+    end = 0
+    for row in read.orderBy("start").collect():
+        assert row["start"] == end
+        end += row["n_tokens"]
+    ids = spark.read.parquet(f"{workdir}/t/ids").where("ids is not null")
+    assert ids.where("octet_length(ids) = 2 * n_tokens").count() == len(texts)
+
+
+def test_token_files_take_ids_beyond_two_bytes(spark, odd, workdir):
+    write_token_files(odd, f"{workdir}/t", end_id=70_000)
+    library = word_tokenizer(tokenizer_file("word_bpe_49k.json")).tokenizer
+    for row in read_token_files(spark, f"{workdir}/t").collect():
+        ids = library.encode(ODD[row["doc_id"]] or "", add_special_tokens=False).ids
+        assert np.frombuffer(row["ids"], "<u4").tolist() == [*ids, 70_000]
+
+
 def test_rank_coding_round_trip():
     ranks = np.random.default_rng(1).integers(0, 2 ** np.arange(1, 33).repeat(9))
     for n in (0, 1, 3, 4, len(ranks)):
